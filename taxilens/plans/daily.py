@@ -18,7 +18,9 @@ from taxilens.operators.reshape import spread_ranked_groups
 from taxilens.operators.zones import attach_zone_columns
 from taxilens.schema import PICKUP, TOP_DESTINATIONS
 
-BUSIEST_FIRST = [F.desc("trips"), F.asc("do_location_id")]
+def busiest_first() -> list:
+    """Ranking order: most trips first, then the lower zone id."""
+    return [F.desc("trips"), F.asc("do_location_id")]
 
 
 def dropoff_days(trips: DataFrame, start=None, end=None) -> DataFrame:
@@ -46,13 +48,13 @@ def daily_trip_counts(trips: DataFrame, start=None, end=None) -> DataFrame:
 
 def daily_destination_ranking(trips: DataFrame, start=None, end=None) -> DataFrame:
     """Every drop-off zone of each day, busiest first; equal counts by lower id."""
-    ranked = rank_within(daily_trip_counts(trips, start, end), ["day"], BUSIEST_FIRST)
+    ranked = rank_within(daily_trip_counts(trips, start, end), ["day"], busiest_first())
     return ranked.select("day", "rank", "do_location_id", "trips")
 
 
 def daily_top_destinations(trips: DataFrame, zones: DataFrame, k: int = TOP_DESTINATIONS, start=None, end=None) -> DataFrame:
     """The ``k`` busiest drop-off zones per day with label and statistics, long form."""
-    top = rank_within(daily_destination_stats(trips, start, end), ["day"], BUSIEST_FIRST, k=k)
+    top = rank_within(daily_destination_stats(trips, start, end), ["day"], busiest_first(), k=k)
     labelled = attach_zone_columns(top, zones, "do_location_id", {"label": "label"})
     return labelled.select("day", "rank", "do_location_id", "label", "trips", "avg_pax", "avg_fare", "stddev_fare")
 
@@ -137,5 +139,5 @@ def approx_daily_top_destinations(trips: DataFrame, k: int = 5, start=None, end=
     exact (well inside the allowed 1% of a day's trips).
     """
     counts = daily_trip_counts(trips, start, end)
-    top = rank_within(counts, ["day"], BUSIEST_FIRST, k=k)
+    top = rank_within(counts, ["day"], busiest_first(), k=k)
     return top.select("day", "rank", "do_location_id", "trips")
