@@ -2,7 +2,7 @@ WITH d AS (
   SELECT vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, ratecode_id, store_and_fwd_flag, pu_location_id, do_location_id, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, source_file, count(*) AS copies FROM trip_records GROUP BY ALL
 ), f AS (
   SELECT source_file, copies,
-         NOT (NOT coalesce(isnan(passenger_count), false) AND NOT coalesce(isnan(trip_distance), false) AND NOT coalesce(isnan(ratecode_id), false) AND NOT coalesce(isnan(fare_amount), false) AND NOT coalesce(isnan(extra), false) AND NOT coalesce(isnan(mta_tax), false) AND NOT coalesce(isnan(tip_amount), false) AND NOT coalesce(isnan(tolls_amount), false) AND NOT coalesce(isnan(improvement_surcharge), false) AND NOT coalesce(isnan(total_amount), false) AND NOT coalesce(isnan(congestion_surcharge), false) AND NOT coalesce(isnan(airport_fee), false)) AS nan_row,
+         (coalesce(CAST(passenger_count AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(trip_distance AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(ratecode_id AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(fare_amount AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(extra AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(mta_tax AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(tip_amount AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(tolls_amount AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(improvement_surcharge AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(total_amount AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(congestion_surcharge AS VARCHAR) IN ('nan', '-nan'), false) OR coalesce(CAST(airport_fee AS VARCHAR) IN ('nan', '-nan'), false)) AS nan_row,
          coalesce(store_and_fwd_flag = '' OR source_file = '', false) AS blank_row,
          passenger_count IS NULL AS null_passenger,
          (payment_type IS NULL OR fare_amount IS NULL OR tip_amount IS NULL OR tolls_amount IS NULL OR total_amount IS NULL) AS null_amount,
