@@ -293,3 +293,13 @@ def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zone_reference_check(_trips(spark, data_dir), read_zone_file(spark, zones_path(data_dir)))
+
+
+# ------------------------------------------------------------ publishing
+
+
+def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.plans import publish
+
+    roots = [work_folder(spark, "published", "primary"), work_folder(spark, "published", "replica")]
+    return publish.all_reports(spark, [trips_path(data_dir)], zones_path(data_dir), roots)

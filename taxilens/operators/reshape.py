@@ -27,12 +27,14 @@ def spread_ranked_groups(
 
 
 def spread_map(df: DataFrame, map_column: str, keys: list[int], pattern: str, default: float = 0.0) -> DataFrame:
-    """Replace a sparse map with one column per key, absent keys as ``default``."""
-    others = [c for c in df.columns if c != map_column]
+    """Replace a sparse map with one column per key, absent keys as ``default``.
+
+    The projection is handed to Spark as one list of SQL expressions, so building a
+    few hundred columns costs one call instead of one round trip per column.
+    """
+    others = [f"`{c}`" for c in df.columns if c != map_column]
     spread = [
-        F.coalesce(F.try_element_at(F.col(map_column), F.lit(k).cast("bigint")), F.lit(default)).alias(
-            pattern.format(id=k)
-        )
+        f"coalesce(try_element_at(`{map_column}`, CAST({int(k)} AS BIGINT)), CAST({float(default)!r} AS DOUBLE)) AS `{pattern.format(id=k)}`"
         for k in keys
     ]
-    return df.select(*others, *spread)
+    return df.selectExpr(*others, *spread)

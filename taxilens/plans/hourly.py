@@ -131,13 +131,20 @@ def borough_hourly_shares(trips: DataFrame, zones: DataFrame, start=None, end=No
     return shares.select("hour", "borough", "trips", "share")
 
 
-def hourly_parts(trips: DataFrame, start=None, end=None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Zone shares, tip statistics and preferred payment from one pass over the trips.
+def hourly_fine_stats(trips: DataFrame, start=None, end=None) -> DataFrame:
+    """Per (hour, zone, payment) group, the group's count plus every hour-level figure.
 
     The trips are aggregated once at (hour, zone, payment) grain with a count, the
-    tip mean and the tips' sum of squared deviations.  Hour-level statistics are
-    then combined exactly: ``M2 = sum(m2_g + n_g * (mean_g - mean)^2)``, the
-    numerically stable pairwise form of the population variance.
+    tip mean and the tips' sum of squared deviations; that is the only shuffle of
+    trip-sized data.  Everything else comes from windows over the hour, which all
+    share one hash partitioning on ``hour`` (a window on (hour, zone) or (hour,
+    payment) is satisfied by it), so no further exchange or join is planned:
+
+    * ``zone_trips``/``hour_trips``/``share``: the zone's share of the hour;
+    * ``avg_tip``/``stddev_tip``: combined exactly from the groups as
+      ``M2 = sum(m2_g + n_g * (mean_g - mean)^2)``, the stable pairwise form of the
+      population variance;
+    * ``pref_payment``: the payment type with most trips, ties to the lowest code.
     """
     fine = (
         pickup_hours(trips, start, end)
@@ -148,29 +155,45 @@ def hourly_parts(trips: DataFrame, start=None, end=None) -> tuple[DataFrame, Dat
             (F.var_pop("tip_amount") * F.count(F.lit(1))).alias("m2_g"),
         )
     )
-    zone_counts = fine.groupBy("hour", "pu_location_id").agg(F.sum("n").alias("trips"))
-    shares = zone_shares(zone_counts)
-
     hour = Window.partitionBy("hour")
-    centred = fine.withColumn("mean", F.sum(F.col("n") * F.col("mean_g")).over(hour) / F.sum("n").over(hour))
-    tips = centred.groupBy("hour").agg(
-        F.first("mean").alias("avg_tip"),
+    zone = Window.partitionBy("hour", "pu_location_id")
+    payment = Window.partitionBy("hour", "payment_type")
+    with_totals = fine.select(
+        "*",
+        F.sum("n").over(zone).alias("zone_trips"),
+        F.sum("n").over(hour).alias("hour_trips"),
+        (F.sum(F.col("n") * F.col("mean_g")).over(hour) / F.sum("n").over(hour)).alias("avg_tip"),
+        F.sum("n").over(payment).alias("payment_trips"),
+    )
+    return with_totals.select(
+        "hour",
+        "pu_location_id",
+        "payment_type",
+        "n",
+        "zone_trips",
+        "hour_trips",
+        rounded_share("zone_trips", "hour_trips").alias("share"),
+        "avg_tip",
         F.sqrt(
-            F.sum(F.col("m2_g") + F.col("n") * (F.col("mean_g") - F.col("mean")) ** 2) / F.sum("n")
+            F.sum(F.col("m2_g") + F.col("n") * (F.col("mean_g") - F.col("avg_tip")) ** 2).over(hour)
+            / F.col("hour_trips")
         ).alias("stddev_tip"),
+        (-F.max(F.struct(F.col("payment_trips"), (-F.col("payment_type")).alias("neg"))).over(hour)["neg"]).alias(
+            "pref_payment"
+        ),
     )
 
-    payments = preferred_payment(
-        fine.groupBy("hour", "payment_type").agg(F.sum("n").alias("trips"))
-    ).select("hour", "pref_payment")
-    return shares, tips, payments
-
 
 def join_hourly_metrics(trips: DataFrame, start=None, end=None) -> DataFrame:
     """Zone shares, tip statistics and preferred payment in one long hourly table."""
-    shares, tips, payments = hourly_parts(trips, start, end)
-    joined = shares.join(tips, "hour", "inner").join(payments, "hour", "inner")
-    return joined.select("hour", "pu_location_id", "share", "avg_tip", "stddev_tip", "pref_payment")
+    fine = hourly_fine_stats(trips, start, end)
+    per_zone = fine.groupBy("hour", "pu_location_id").agg(
+        F.first("share").alias("share"),
+        F.first("avg_tip").alias("avg_tip"),
+        F.first("stddev_tip").alias("stddev_tip"),
+        F.first("pref_payment").alias("pref_payment"),
+    )
+    return per_zone.select("hour", "pu_location_id", "share", "avg_tip", "stddev_tip", "pref_payment")
 
 
 def hourly_pickup_report(trips: DataFrame, start=None, end=None, zone_ids: list[int] | None = None) -> DataFrame:
@@ -180,11 +203,18 @@ def hourly_pickup_report(trips: DataFrame, start=None, end=None, zone_ids: list[
     in the hour's total but gets no column.  Rows are ordered by hour.
     """
     ids = zone_ids or REPORT_ZONE_IDS
-    shares, tips, payments = hourly_parts(trips, start, end)
-    wide = spread_map(share_map(shares), "shares", ids, "perc_PU{id}")
-    report = wide.join(tips, "hour", "inner").join(payments, "hour", "inner")
+    fine = hourly_fine_stats(trips, start, end)
+    per_hour = fine.groupBy("hour").agg(
+        F.map_from_entries(F.array_sort(F.collect_set(F.struct("pu_location_id", "share")))).alias("shares"),
+        F.first("avg_tip").alias("avg_tip"),
+        F.first("stddev_tip").alias("stddev_tip"),
+        F.first("pref_payment").alias("pref_payment"),
+    )
+    # Sort the narrow rows (one map per hour); the wide projection after it is
+    # row-by-row and keeps that order.
+    wide = spread_map(per_hour.orderBy("hour"), "shares", ids, "perc_PU{id}")
     columns = ["hour", *[f"perc_PU{i}" for i in ids], "avg_tip", "stddev_tip", "pref_payment"]
-    return report.select(*columns).orderBy("hour")
+    return wide.select(*columns)
 
 
 def approx_hourly_tip_median(trips: DataFrame, accuracy: int = 1_000, start=None, end=None) -> DataFrame:

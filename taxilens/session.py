@@ -30,6 +30,7 @@ def build_session(app_name: str = "taxilens", master: str | None = None, **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf)
     for key, value in settings.items():
@@ -64,3 +65,10 @@ def work_folder(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex[:12])
     return "/".join(pieces)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (a staging table), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
