@@ -11,6 +11,7 @@ calls the plan functions with its own paths instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilens.operators import cleaning
 from taxilens.plans import daily, hourly, monthly, quality
@@ -303,3 +304,107 @@ def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     roots = [work_folder(spark, "published", "primary"), work_folder(spark, "published", "replica")]
     return publish.all_reports(spark, [trips_path(data_dir)], zones_path(data_dir), roots)
+
+
+# ------------------------------------------------------------ streams
+#
+# Each stream job reads the folder's table as a file stream, processes everything
+# available (in as many micro-batches as the source offers), and returns the
+# published result.  Checkpoints and results live in a fresh folder per call.
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_folder(spark, "streams", name, unique=True)
+    return f"{base}/result", f"{base}/checkpoint"
+
+
+def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming.runner import trip_stream
+
+    return trip_stream(spark, data_dir, "trip_records.parquet")
+
+
+def stream_monthly_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "monthly_tip_stats")
+    run_to_end(streams.monthly_tip_stats(_trip_stream(spark, data_dir), out, checkpoint))
+    result = spark.read.parquet(out)
+    parts = F.split("month", "-")
+    return result.orderBy(F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"))
+
+
+def stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "hourly_zone_counts")
+    run_to_end(streams.hourly_zone_counts(_trip_stream(spark, data_dir), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_hourly_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "hourly_tip_stats")
+    run_to_end(streams.hourly_tip_stats(_trip_stream(spark, data_dir), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_hourly_preferred_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "hourly_preferred_payment")
+    run_to_end(streams.hourly_preferred_payment(_trip_stream(spark, data_dir), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_daily_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "daily_top_destinations")
+    run_to_end(streams.daily_top_destinations(_trip_stream(spark, data_dir), _zones(spark, data_dir), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "quarantine_trips")
+    run_to_end(streams.quarantine_trips(_trip_stream(spark, data_dir), out, checkpoint))
+    rows = spark.read.parquet(out)
+    return rows.where(F.col("status") == "quarantine").drop("status", "batch_id")
+
+
+def stream_ingest_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import line_stream, run_to_end
+
+    out, checkpoint = _stream_folders(spark, "ingest_trip_lines")
+    lines = line_stream(spark, data_dir, "trip_lines.parquet")
+    run_to_end(streams.ingest_trip_lines(lines, f"{out}/trips", f"{out}/rejected", checkpoint))
+    return spark.read.parquet(f"{out}/trips").drop("batch_id")
+
+
+def stream_trip_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "trip_quality_counts")
+    for query in streams.trip_quality_counts(_trip_stream(spark, data_dir), f"{out}/counts", f"{out}/distinct", checkpoint):
+        run_to_end(query)
+    return streams.read_quality_counts(spark, f"{out}/counts", f"{out}/distinct")
+
+
+def stream_hourly_zone_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilens.streaming import reports as streams
+    from taxilens.streaming.runner import run_to_end
+
+    out, checkpoint = _stream_folders(spark, "hourly_zone_counts_watermarked")
+    run_to_end(streams.hourly_zone_counts_watermarked(_trip_stream(spark, data_dir), out, checkpoint))
+    return spark.read.parquet(out).drop("batch_id")
