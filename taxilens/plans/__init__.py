@@ -11,11 +11,43 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _sql_file(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def hourly_pickup_report_sql(zone_ids: list[int] | None = None) -> str:
+    """The wide hourly report in DuckDB SQL, one column per report zone id.
+
+    Built from the long-form statements for zone shares, tip statistics and the
+    preferred payment; the zone columns follow from the id range.
+    """
+    from taxilens.schema import REPORT_ZONE_IDS
+
+    ids = zone_ids or REPORT_ZONE_IDS
+    columns = ",\n       ".join(
+        f"coalesce(max(CASE WHEN pu_location_id = {i} THEN share END), 0.0) AS perc_PU{i}" for i in ids
+    )
+    return (
+        f"WITH s AS ({_sql_file('hourly_zone_share')}),\n"
+        f"t AS ({_sql_file('hourly_tip_stats')}),\n"
+        f"p AS ({_sql_file('hourly_preferred_payment')}),\n"
+        f"w AS (SELECT hour,\n       {columns}\n  FROM s GROUP BY hour)\n"
+        "SELECT w.*, t.avg_tip, t.stddev_tip, p.pref_payment\n"
+        "FROM w JOIN t ON w.hour = t.hour JOIN p ON w.hour = p.hour ORDER BY w.hour\n"
+    )
+
+
+_COMPOSED = {"hourly_pickup_report": hourly_pickup_report_sql}
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB statement that defines report ``name`` over the raw tables."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    if name in _COMPOSED:
+        return _COMPOSED[name]()
+    return _sql_file(name)
 
 
 def reference_sql_names() -> list[str]:
     """Names of all reports with a defining statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    files = {p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")}
+    return sorted(files | set(_COMPOSED))
