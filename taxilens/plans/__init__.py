@@ -37,7 +37,35 @@ def hourly_pickup_report_sql(zone_ids: list[int] | None = None) -> str:
     )
 
 
-_COMPOSED = {"hourly_pickup_report": hourly_pickup_report_sql}
+PUBLISHED_REPORTS = ["monthly_tip_report", "monthly_tip_report_sql", "hourly_pickup_report", "daily_destination_report"]
+
+
+def all_reports_sql() -> str:
+    """Row count of each published report, from the reports' own statements."""
+    parts = [
+        f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({reference_sql(name).strip()}) AS r"
+        for name in PUBLISHED_REPORTS
+    ]
+    return "\nUNION ALL\n".join(parts) + "\n"
+
+
+# A stream, once its input is exhausted, holds exactly its batch report's rows.
+STREAM_EQUIVALENTS = {
+    "stream_ingest_trip_lines": "parse_trip_lines",
+    "stream_monthly_tip_stats": "monthly_tip_report",
+    "stream_hourly_zone_counts": "hourly_zone_counts",
+    "stream_hourly_tip_stats": "hourly_tip_stats",
+    "stream_hourly_preferred_payment": "hourly_preferred_payment",
+    "stream_daily_top_destinations": "daily_top_destinations",
+    "stream_quarantine_trips": "quarantine_trips",
+    "stream_trip_quality_counts": "trip_quality_summary",
+}
+
+_COMPOSED = {
+    "hourly_pickup_report": hourly_pickup_report_sql,
+    "all_reports": all_reports_sql,
+    **{stream: (lambda batch=batch: _sql_file(batch)) for stream, batch in STREAM_EQUIVALENTS.items()},
+}
 
 
 def reference_sql(name: str) -> str:

@@ -30,6 +30,10 @@ def build_session(app_name: str = "taxilens", master: str | None = None, **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Stream state (running aggregates, seen rows) lives off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf)
