@@ -16,6 +16,7 @@ reports read that narrow table, so no report re-reads the twenty-column files.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,8 +123,15 @@ def publish_reports(
         staged, staged_path = _stage_trips(spark, trip_paths, start, end)
         zones = load_zone_lookup(spark, zones_path)
         try:
-            for report in todo:
-                counts[report.name] = publish_report(report, report.build(staged, zones), roots, run_id)
+            # The reports are independent reads of the staged table: submitting them
+            # from separate threads lets Spark run their jobs side by side.
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                futures = {
+                    report.name: pool.submit(publish_report, report, report.build(staged, zones), roots, run_id)
+                    for report in todo
+                }
+                for name, future in futures.items():
+                    counts[name] = future.result()
         finally:
             remove_own_folder(spark, staged_path)
     rows = [(r.name, counts[r.name]) for r in REPORTS]
