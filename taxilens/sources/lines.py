@@ -37,17 +37,29 @@ def _timestamp_text(c: Column) -> Column:
     return F.concat(F.substring(s, 1, 19), F.lit("."), F.rpad(F.substring(s, 21, 6), 6, "0"))
 
 
+def _plain_from_exponent(s: Column) -> Column:
+    """Rewrite Java's ``d.dddE±n`` as plain decimal digits, exactly (no rounding)."""
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(s, parts, 1)
+    lead = F.regexp_extract(s, parts, 2)
+    frac = F.regexp_extract(s, parts, 3)
+    exp = F.regexp_extract(s, parts, 4).cast("int")
+    n = F.length(frac)
+    whole = F.when(exp >= n, F.concat(lead, frac, F.repeat(F.lit("0"), exp - n))).otherwise(
+        F.concat(lead, F.substring(frac, F.lit(1), exp))
+    )
+    tail = F.when(exp >= n, F.lit("")).otherwise(F.substring(frac, exp + 1, n))
+    positive = F.concat(sign, whole, F.lit("."), tail)
+    negative = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), lead, frac)
+    text = F.when(exp >= 0, positive).otherwise(negative)
+    # Drop trailing zeros of the fraction but keep at least one digit after the point.
+    return F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
+
+
 def _double_text(c: Column) -> Column:
     """Shortest decimal that reads back to the same double, no exponent, at least one decimal."""
     s = c.cast("string")
-    plain = F.when(
-        F.instr(s, "E") > 0,
-        F.regexp_replace(
-            F.regexp_replace(c.try_cast(T.DecimalType(38, 18)).cast("string"), r"0+$", ""),
-            r"\.$",
-            ".0",
-        ),
-    ).otherwise(s)
+    plain = F.when(F.instr(s, "E") > 0, _plain_from_exponent(s)).otherwise(s)
     return F.when(F.isnan(c), F.lit("NaN")).otherwise(plain)
 
 

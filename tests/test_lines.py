@@ -79,3 +79,17 @@ def test_ingest_splits_every_line_once(spark, root, scratch):
     ids = [r[0] for r in parsed.select("line_id").union(rejected.select("line_id")).collect()]
     assert sorted(ids) == sorted(r[0] for r in raw.select("line_id").collect())
     assert set(r[0] for r in rejected.select("reason").distinct().collect()) <= set(lines.OUTCOMES) - {"valid"}
+
+
+def test_doubles_render_without_exponent_and_read_back(spark):
+    values = [1e-5, 1.2345e25, 1e7, 12345678.9, 5e-324, -2.5e-4, 1.7976931348623157e308, 123.0, -0.0, 0.001, 1e21, 0.00123]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for r in df.select("v", lines._double_text(F.col("v")).alias("t")).collect():
+        assert "E" not in r["t"] and "." in r["t"]
+        assert float(r["t"]) == r["v"]
+    assert [r["t"] for r in df.select(lines._double_text(F.col("v")).alias("t")).collect()][:4] == [
+        "0.00001",
+        "12345000000000000000000000.0",
+        "10000000.0",
+        "12345678.9",
+    ]
