@@ -93,3 +93,19 @@ def test_doubles_render_without_exponent_and_read_back(spark):
         "10000000.0",
         "12345678.9",
     ]
+
+
+def test_text_path_ignores_session_zone(spark):
+    gap = at("2022-03-13", 2, 30, 0, 250000)
+    df = trips_df(spark, [trip(tpep_pickup_datetime=gap)])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        line = lines.export_trip_lines(df).collect()[0]["line"]
+        back = lines.parse_trip_lines(
+            spark.createDataFrame([(1, "f", line)], "line_id bigint, source_file string, line string")
+        ).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert line.split(",")[1] == "2022-03-13 02:30:00.250000"
+    assert back["tpep_pickup_datetime"] == gap
