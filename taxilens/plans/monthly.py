@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilens.functions.columns import month_key, tip_denominator, tip_ratio
+from taxilens.functions.columns import month_key, tip_ratio
 from taxilens.operators.cleaning import drop_nan_rows, filter_pickup_period, prepare_tip_trips, present
 from taxilens.operators.zones import attach_zone_columns
 from taxilens.schema import CARD_PAYMENT, PICKUP, TIP_MEASURES
@@ -186,7 +186,3 @@ def approx_monthly_tip_ratio_quantiles(trips: DataFrame, accuracy: int = 10_000,
         F.col("q")[3].alias("ratio_p99"),
     )
 
-
-def tip_denominator_is_zero() -> F.Column:
-    """``total - tolls = 0`` with both present."""
-    return tip_denominator() == 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.columns import day_key, hour_key, month_key, padded_month_key, pickup_in_period, tip_denominator, tip_ratio
 from taxilens.operators.cleaning import blank_row, nan_row, quarantined_rows, tag_quarantine
-from taxilens.schema import PICKUP, TRIP_COLUMNS
+from taxilens.schema import PICKUP
 
 AMOUNT_COLUMNS = ["payment_type", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
 
