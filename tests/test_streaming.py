@@ -99,3 +99,21 @@ def test_watermark_drops_only_late_rows(spark, arrivals, tmp_path):
     assert got, "closed hours are published"
     assert set(got) <= set(exact)
     assert all(got[k] <= exact[k] for k in got)
+
+
+def test_line_ingestion_resumes_without_loss_or_repeats(spark, root, tmp_path):
+    from taxilens.sources import lines
+    from taxilens.streaming.runner import line_stream
+
+    raw = spark.read.parquet(f"{root}/odd/trip_lines.parquet")
+    landing = str(tmp_path / "landing")
+    first, second = raw.randomSplit([0.4, 0.6], seed=5)
+    first.repartition(3).write.mode("append").parquet(landing)
+    parsed, rejected, ck = str(tmp_path / "p"), str(tmp_path / "r"), str(tmp_path / "ck")
+    run_to_end(streams.ingest_trip_lines(line_stream(spark, landing, max_files_per_trigger=1), parsed, rejected, ck))
+    second.repartition(2).write.mode("append").parquet(landing)
+    run_to_end(streams.ingest_trip_lines(line_stream(spark, landing, max_files_per_trigger=1), parsed, rejected, ck))
+    got = spark.read.parquet(parsed).drop("batch_id")
+    ids = [r[0] for r in got.select("line_id").collect()] + [r[0] for r in spark.read.parquet(rejected).select("line_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in raw.select("line_id").collect())
+    assert_same_rows(_rows(got), _rows(lines.parse_trip_lines(raw)), "ingested lines")
