@@ -74,9 +74,7 @@ def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = work_folder(spark, "ingest", "trips")
-    rejected = work_folder(spark, "ingest", "rejected_lines")
-    return text_lines.ingest_trip_lines(_lines(spark, data_dir), parsed, rejected)
+    return text_lines.ingest_trip_lines(_lines(spark, data_dir), work_folder(spark, "ingest", "trip_lines"))
 
 
 def trip_lines_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,8 +385,8 @@ def stream_ingest_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out, checkpoint = _stream_folders(spark, "ingest_trip_lines")
     lines = line_stream(spark, data_dir, "trip_lines.parquet")
-    run_to_end(streams.ingest_trip_lines(lines, f"{out}/trips", f"{out}/rejected", checkpoint))
-    return spark.read.parquet(f"{out}/trips").drop("batch_id")
+    run_to_end(streams.ingest_trip_lines(lines, out, checkpoint))
+    return text_lines.read_parsed(spark, out)
 
 
 def stream_trip_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:

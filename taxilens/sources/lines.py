@@ -93,8 +93,13 @@ def write_trip_lines(lines: DataFrame, path: str) -> None:
 
 
 def _fields(line: Column) -> Column:
-    stripped = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(stripped, ",", -1), lambda f: F.trim(f, F.lit(" \t")))
+    """Fields with surrounding spaces and tabs removed.
+
+    Trimming the line's two ends and splitting on a comma together with the spaces
+    and tabs around it gives the same fields as trimming each field, with no lambda.
+    """
+    stripped = F.trim(F.regexp_replace(line, "\r$", ""), F.lit(" \t"))
+    return F.split(stripped, "[ \t]*,[ \t]*", -1)
 
 
 def _is_null(f: Column) -> Column:
@@ -169,19 +174,46 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     return parsed_rows(classify_trip_lines(lines))
 
 
-def ingest_trip_lines(lines: DataFrame, parsed_path: str, quarantine_path: str) -> DataFrame:
-    """Parse lines, write typed rows and rejected lines, and return the typed rows.
+PARSED = "parsed"
+REJECTED = "rejected"
+
 
-    The classification is checkpointed once, so both tables come from the same pass
-    over the text and every input line lands in exactly one of them.
+def split_for_writing(classified: DataFrame) -> DataFrame:
+    """One row per line, ready for a single write partitioned by ``status``.
+
+    Parsed lines keep their typed fields (the text is dropped); rejected lines keep
+    their text and reason (typed fields are null).
     """
-    from taxilens.session import checkpoint_root
+    valid = F.col("outcome") == "valid"
+    typed = [F.when(valid, F.col(n)).alias(n) for n, _ in LINE_FIELDS]
+    return classified.select(
+        "line_id",
+        *typed,
+        "source_file",
+        F.when(~valid, F.col("outcome")).alias("reason"),
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, F.lit(PARSED)).otherwise(F.lit(REJECTED)).alias("status"),
+    )
+
 
-    checkpoint_root(lines.sparkSession)
-    classified = classify_trip_lines(lines).checkpoint(eager=True)
-    parsed_rows(classified).write.mode("overwrite").parquet(parsed_path)
-    rejected_lines(classified).write.mode("overwrite").parquet(quarantine_path)
-    return lines.sparkSession.read.parquet(parsed_path)
+def read_parsed(spark, path: str) -> DataFrame:
+    """The typed trip table of an ingest folder."""
+    return spark.read.parquet(path).where(F.col("status") == PARSED).select(*PARSED_COLUMNS)
+
+
+def read_rejected(spark, path: str) -> DataFrame:
+    """The quarantine table of an ingest folder: ``line_id, source_file, reason, line``."""
+    return spark.read.parquet(path).where(F.col("status") == REJECTED).select("line_id", "source_file", "reason", "line")
+
+
+def ingest_trip_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Parse lines and write typed rows and rejected lines in one pass; return the typed rows.
+
+    Both tables are partitions of ``path`` (``status=parsed`` and ``status=rejected``),
+    written by one job, so every input line lands in exactly one of them.
+    """
+    split_for_writing(classify_trip_lines(lines)).write.mode("overwrite").partitionBy("status").parquet(path)
+    return read_parsed(lines.sparkSession, path)
 
 
 def trip_lines_quality_summary(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from taxilens.plans.daily import busiest_first
 from taxilens.plans.hourly import pickup_hours, preferred_payment
 from taxilens.plans.quality import DEFECTS, defect_flags
 from taxilens.schema import TRIP_COLUMNS
-from taxilens.sources.lines import classify_trip_lines, parsed_rows, rejected_lines
+from taxilens.sources.lines import classify_trip_lines, split_for_writing
 from taxilens.streaming.runner import append_batch, overwrite_table, start
 
 
@@ -97,19 +97,17 @@ def quarantine_trips(trips: DataFrame, out: str, checkpoint: str, once: bool = T
     return start(tagged, write, checkpoint, "append", once)
 
 
-def ingest_trip_lines(lines: DataFrame, parsed_out: str, rejected_out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Parse arriving lines; typed rows and rejected lines go to two tables."""
-    classified = classify_trip_lines(lines)
+def ingest_trip_lines(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Parse arriving lines; typed rows and rejected lines land in two partitions of ``out``.
+
+    Read them with ``sources.lines.read_parsed`` and ``read_rejected``.
+    """
+    split = split_for_writing(classify_trip_lines(lines))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            append_batch(parsed_rows(batch), batch_id, parsed_out)
-            append_batch(rejected_lines(batch), batch_id, rejected_out)
-        finally:
-            batch.unpersist()
-
-    return start(classified, write, checkpoint, "append", once)
+        append_batch(batch, batch_id, out, ["status"])
+
+    return start(split, write, checkpoint, "append", once)
 
 
 def trip_quality_counts(

@@ -74,8 +74,9 @@ def test_outcomes(spark):
 
 def test_ingest_splits_every_line_once(spark, root, scratch):
     raw = spark.read.parquet(f"{root}/odd/trip_lines.parquet")
-    parsed = lines.ingest_trip_lines(raw, f"{scratch}/parsed", f"{scratch}/rejected")
-    rejected = spark.read.parquet(f"{scratch}/rejected")
+    parsed = lines.ingest_trip_lines(raw, f"{scratch}/ingest")
+    rejected = lines.read_rejected(spark, f"{scratch}/ingest")
+    assert rejected.where("line IS NULL OR reason IS NULL").count() == 0
     ids = [r[0] for r in parsed.select("line_id").union(rejected.select("line_id")).collect()]
     assert sorted(ids) == sorted(r[0] for r in raw.select("line_id").collect())
     assert set(r[0] for r in rejected.select("reason").distinct().collect()) <= set(lines.OUTCOMES) - {"valid"}

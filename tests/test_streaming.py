@@ -109,11 +109,11 @@ def test_line_ingestion_resumes_without_loss_or_repeats(spark, root, tmp_path):
     landing = str(tmp_path / "landing")
     first, second = raw.randomSplit([0.4, 0.6], seed=5)
     first.repartition(3).write.mode("append").parquet(landing)
-    parsed, rejected, ck = str(tmp_path / "p"), str(tmp_path / "r"), str(tmp_path / "ck")
-    run_to_end(streams.ingest_trip_lines(line_stream(spark, landing, max_files_per_trigger=1), parsed, rejected, ck))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_to_end(streams.ingest_trip_lines(line_stream(spark, landing, max_files_per_trigger=1), out, ck))
     second.repartition(2).write.mode("append").parquet(landing)
-    run_to_end(streams.ingest_trip_lines(line_stream(spark, landing, max_files_per_trigger=1), parsed, rejected, ck))
-    got = spark.read.parquet(parsed).drop("batch_id")
-    ids = [r[0] for r in got.select("line_id").collect()] + [r[0] for r in spark.read.parquet(rejected).select("line_id").collect()]
+    run_to_end(streams.ingest_trip_lines(line_stream(spark, landing, max_files_per_trigger=1), out, ck))
+    got = lines.read_parsed(spark, out)
+    ids = [r[0] for r in got.select("line_id").collect()] + [r[0] for r in lines.read_rejected(spark, out).select("line_id").collect()]
     assert sorted(ids) == sorted(r[0] for r in raw.select("line_id").collect())
     assert_same_rows(_rows(got), _rows(lines.parse_trip_lines(raw)), "ingested lines")
