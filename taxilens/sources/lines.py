@@ -93,13 +93,9 @@ def write_trip_lines(lines: DataFrame, path: str) -> None:
 
 
 def _fields(line: Column) -> Column:
-    """Fields with surrounding spaces and tabs removed.
-
-    Trimming the line's two ends and splitting on a comma together with the spaces
-    and tabs around it gives the same fields as trimming each field, with no lambda.
-    """
-    stripped = F.trim(F.regexp_replace(line, "\r$", ""), F.lit(" \t"))
-    return F.split(stripped, "[ \t]*,[ \t]*", -1)
+    """Fields with surrounding spaces and tabs removed."""
+    stripped = F.regexp_replace(line, "\r$", "")
+    return F.transform(F.split(stripped, ",", -1), lambda f: F.trim(f, F.lit(" \t")))
 
 
 def _is_null(f: Column) -> Column:
@@ -132,7 +128,7 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
     is ``vendor_id``), ``field_count`` (not exactly 19 fields), ``bad_timestamp``,
     ``bad_number``, else ``valid``.
     """
-    with_fields = lines.withColumn("__f", _fields(F.col("line")))
+    with_fields = lines.select("line_id", "source_file", "line", _fields(F.col("line")).alias("__f"))
     f = F.col("__f")
     values, ts_ok, num_ok = [], [], []
     for i, (name, dtype) in enumerate(LINE_FIELDS):
@@ -151,7 +147,11 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
         .when(~_all_of(num_ok), F.lit("bad_number"))
         .otherwise(F.lit("valid"))
     )
-    return with_fields.select("line_id", "source_file", "line", outcome.alias("outcome"), *values)
+    # The parsed values come out of a generator over the fields array.  A filter on
+    # them (``outcome = 'valid'``) therefore stays above it, and the line is split
+    # once per row instead of once per reference in the pushed-down condition.
+    parsed = F.inline(F.array(F.struct(outcome.alias("outcome"), *values)))
+    return with_fields.select("line_id", "source_file", "line", parsed)
 
 
 PARSED_COLUMNS = ["line_id", *[n for n, _ in LINE_FIELDS], "source_file"]
