@@ -102,25 +102,38 @@ def _is_null(f: Column) -> Column:
     return f == F.lit(NULL_TEXT)
 
 
-def _typed(f: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) of one field text; ``ok`` is False when the text does not parse."""
+def _typed(f: Column, dtype: T.DataType) -> Column:
+    """The typed value of one field text; null for 'null' and for text that does not parse."""
     if isinstance(dtype, T.StringType):
-        return F.when(_is_null(f), F.lit(None).cast("string")).otherwise(f), F.lit(True)
+        return F.when(_is_null(f), F.lit(None).cast("string")).otherwise(f)
     if isinstance(dtype, T.TimestampNTZType):
-        shaped = f.rlike(_TIMESTAMP)
-        value = F.when(shaped, f.try_cast(T.TimestampNTZType()))
+        value = F.when(f.rlike(_TIMESTAMP), f.try_cast(T.TimestampNTZType()))
     elif isinstance(dtype, T.LongType):
         value = F.when(f.rlike(_INTEGER), f.try_cast(T.LongType()))
     else:
         value = F.when((f == F.lit("NaN")) | f.rlike(_DECIMAL), f.try_cast(T.DoubleType()))
-    ok = _is_null(f) | value.isNotNull()
-    return F.when(_is_null(f), F.lit(None).cast(dtype)).otherwise(value), ok
+    return F.when(_is_null(f), F.lit(None).cast(dtype)).otherwise(value)
 
 
 def _all_of(tests: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, tests)
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Parsing is CPU-heavy: give it every core when the input arrives in few partitions.
+
+    On a cluster the text comes in many file splits and this is a no-op; a single
+    large file read as one split is spread round-robin first.  Streams are left as
+    they arrive.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def classify_trip_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``outcome`` and, for valid lines, the typed trip fields.
 
@@ -128,17 +141,23 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
     is ``vendor_id``), ``field_count`` (not exactly 19 fields), ``bad_timestamp``,
     ``bad_number``, else ``valid``.
     """
-    with_fields = lines.select("line_id", "source_file", "line", _fields(F.col("line")).alias("__f"))
+    names = [n for n, _ in LINE_FIELDS]
+    split = _spread(lines).select("line_id", "source_file", "line", _fields(F.col("line")).alias("__f"))
     f = F.col("__f")
-    values, ts_ok, num_ok = [], [], []
-    for i, (name, dtype) in enumerate(LINE_FIELDS):
-        field = F.get(f, i)
-        value, ok = _typed(field, dtype)
-        values.append(value.alias(name))
-        if isinstance(dtype, T.TimestampNTZType):
-            ts_ok.append(ok)
-        elif not isinstance(dtype, T.StringType):
-            num_ok.append(ok)
+    typed = split.select(
+        "line_id",
+        "source_file",
+        "line",
+        "__f",
+        *[_typed(F.get(f, i), dtype).alias(name) for i, (name, dtype) in enumerate(LINE_FIELDS)],
+    )
+
+    def ok(i: int) -> Column:
+        # A field is good when it is the text null or its typed value exists.
+        return _is_null(F.get(f, i)) | F.col(names[i]).isNotNull()
+
+    ts_ok = [ok(i) for i, (_, t) in enumerate(LINE_FIELDS) if isinstance(t, T.TimestampNTZType)]
+    num_ok = [ok(i) for i, (_, t) in enumerate(LINE_FIELDS) if isinstance(t, (T.LongType, T.DoubleType))]
     outcome = (
         F.when(F.regexp_replace(F.col("line"), "\r$", "").rlike(r"^[ \t]*$"), F.lit("blank"))
         .when(F.get(f, 0) == F.lit("vendor_id"), F.lit("header"))
@@ -147,11 +166,11 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
         .when(~_all_of(num_ok), F.lit("bad_number"))
         .otherwise(F.lit("valid"))
     )
-    # The parsed values come out of a generator over the fields array.  A filter on
-    # them (``outcome = 'valid'``) therefore stays above it, and the line is split
-    # once per row instead of once per reference in the pushed-down condition.
-    parsed = F.inline(F.array(F.struct(outcome.alias("outcome"), *values)))
-    return with_fields.select("line_id", "source_file", "line", parsed)
+    # The outcome and values come out of a generator.  A filter on them (``outcome =
+    # 'valid'``) therefore stays above it, and each line is split and cast once per
+    # row instead of once per reference in a pushed-down condition.
+    parsed = F.inline(F.array(F.struct(outcome.alias("outcome"), *[F.col(n) for n in names])))
+    return typed.select("line_id", "source_file", "line", parsed)
 
 
 PARSED_COLUMNS = ["line_id", *[n for n, _ in LINE_FIELDS], "source_file"]
