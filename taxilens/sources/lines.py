@@ -181,13 +181,6 @@ def parsed_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "valid").select(*PARSED_COLUMNS)
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """``line_id, source_file, reason, line`` of every line that is not valid."""
-    return classified.where(F.col("outcome") != "valid").select(
-        "line_id", "source_file", F.col("outcome").alias("reason"), "line"
-    )
-
-
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Typed trip rows of the lines that parse; other lines are left out."""
     return parsed_rows(classify_trip_lines(lines))
