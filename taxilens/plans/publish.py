@@ -224,10 +224,11 @@ def refresh_reports(
             .parquet(store)
         )
         current = spark.read.parquet(store).drop("pickup_month")
+        rows = current.count()
         for root in roots:
             _set_status(spark, root, report.name, "writing", None, run_id)
             write_report_csv(current, report_path(root, report.name), period_order(report), {report.period_column: report.header})
-            _set_status(spark, root, report.name, "complete", None, run_id)
+            _set_status(spark, root, report.name, "complete", rows, run_id)
 
     ledger = spark.createDataFrame([(file_id, file_path)], "file_id string, path string")
     ledger.write.mode("append").parquet(f"{state_root}/ledger")

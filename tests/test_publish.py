@@ -86,6 +86,7 @@ def test_refresh_one_month_at_a_time(spark, root, scratch):
     one = monthly.monthly_tip_report(scan_trips(spark, paths[1:2])).collect()
     assert_same_rows([tuple(r) for r in partial], [tuple(r) for r in one], "after one file")
     result = publish.refresh_reports_for_new_months(spark, [paths[2], paths[0], paths[1]], zones_path, state, [out])
+    assert publish.published_rows(spark, out, "monthly_tip_report") == result.count()
     assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in monthly.monthly_tip_report(trips).collect()], "all files")
     zones = load_zone_lookup(spark, zones_path)
     for name, df in [
