@@ -4,6 +4,10 @@ Every plan is a function of typed trip rows (and the zone lookup where labels ar
 needed) that returns a DataFrame; nothing is collected to the driver.  The ``.sql``
 files beside the modules state, in DuckDB SQL over the raw tables, what each
 report returns; the tests compare the plans with them.
+
+In those statements a NaN is recognised through the value's text
+(``CAST(x AS VARCHAR) IN ('nan', '-nan')``): DuckDB prunes Parquet row groups for
+``isnan(x)`` using min/max statistics that do not record NaN, and so loses rows.
 """
 
 from __future__ import annotations
