@@ -247,3 +247,22 @@ def test_rows_unchanged_by_filters(spark):
     rows = [trip(), trip(store_and_fwd_flag="")]
     df = trips_df(spark, rows)
     assert sorted(cleaning.drop_nan_rows(df).collect(), key=str) == sorted((Row(**dict(zip(df.columns, r))) for r in rows), key=str)
+
+
+def test_copies_compare_nan_null_and_signed_zero_as_equal(spark):
+    from taxilens.plans import quality
+
+    rows = [
+        trip(tip_amount=NAN, passenger_count=None, extra=-0.0),
+        trip(tip_amount=NAN, passenger_count=None, extra=0.0),
+        trip(tip_amount=NAN, passenger_count=None, extra=0.0),
+        trip(tpep_pickup_datetime=at("2022-01-10", 8, 15, 0, 1)),
+        trip(),
+        trip(source_file="trips_2022-02"),
+    ]
+    df = trips_df(spark, rows)
+    dups = quality.duplicate_trip_rows(df).collect()
+    assert len(dups) == 1 and dups[0]["copies"] == 3
+    summary = {r["source_file"]: r for r in quality.trip_quality_summary(df).collect()}
+    assert summary["trips_2022-01"]["repeated_rows"] == 2 and summary["trips_2022-01"]["rows"] == 5
+    assert summary["trips_2022-02"]["repeated_rows"] == 0
