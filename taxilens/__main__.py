@@ -16,6 +16,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from taxilens.plans import publish
 from taxilens.plans.reports import REPORTS_BY_NAME, period_order
 from taxilens.session import build_session
@@ -59,9 +61,10 @@ def main(argv: list[str] | None = None) -> int:
         built = report.build(scan_trips(spark, args.trips), load_zone_lookup(spark, args.zones))
         write_report_csv(built, args.out, period_order(report), {report.period_column: report.header})
         print(f"{args.name} written to {args.out}")
-    spark.stop()
     return 0
 
 
 if __name__ == "__main__":
-    sys.exit(main())
+    status = main()
+    SparkSession.getActiveSession().stop()
+    sys.exit(status)
