@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taxilens.llm import byte_bpe, packing
+from taxilens.llm import byte_bpe, packing, personal_data, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +34,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(documents, _tokenizer("word_bpe_49k.json")).drop("ids")
 
 
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest and all spans."""
+    documents = _table(spark, data_dir, "documents")
+    model = personal_data.fit_span_model(documents)
+    return personal_data.span_digest(personal_data.find_spans(documents, model))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document from its text and its site, and whether to keep it."""
+    labels = _table(spark, data_dir, "labels")
+    model, measured = quality.fit_quality(spark, _table(spark, data_dir, "documents"), labels)
+    return quality.score_measures(spark, measured, model)
+
+
+def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    model, _ = quality.fit_quality(spark, docs, _table(spark, data_dir, "labels"))
+    return quality.keep_good(spark, docs, model)
+
+
+def personal_data_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data by the name of its kind."""
+    redacted = personal_data.redact(docs, personal_data.fit_span_model(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def pack_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as sequences of tokens, one row per piece with its ids."""
     return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Texts are handed to the Python helpers in slices of about this many characters.
@@ -171,7 +172,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", chars: int = SLICE_CHARS
     """A batch in runs of rows whose texts hold about ``chars`` bytes together."""
     if not batch.num_rows:
         return
-    sizes = np.nan_to_num(np.asarray(pa.compute.binary_length(batch.column(column)).to_pandas(), float))
+    sizes = np.nan_to_num(np.asarray(pc.binary_length(batch.column(column)).to_pandas(), float))
     group = np.cumsum(sizes) // chars
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
