@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm import byte_bpe, packing, personal_data, quality
+from taxilens.llm import byte_bpe, near_copies, packing, personal_data, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,12 +48,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_measures(spark, measured, model)
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_groups(spark, _table(spark, data_dir, "documents"))
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model, _ = quality.fit_quality(spark, docs, _table(spark, data_dir, "labels"))
     return quality.keep_good(spark, docs, model)
 
 
+def near_copies_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_copies.keep_one_of_each(spark, docs)
+
+
 def personal_data_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
     redacted = personal_data.redact(docs, personal_data.fit_span_model(docs))
