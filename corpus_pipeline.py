@@ -13,6 +13,9 @@ from taxilens.llm import jobs
 from taxilens.session import work_folder
 
 STAGES = [
+    ("quality", jobs.quality_stage),
+    ("near_copies", jobs.near_copies_stage),
+    ("personal_data", jobs.personal_data_stage),
     ("packing", jobs.pack_stage),
 ]
 
