@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm import byte_bpe, near_copies, packing, personal_data, quality
+from taxilens.llm import byte_bpe, near_copies, packing, personal_data, quality, vector_links, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +53,17 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.near_copy_groups(spark, _table(spark, data_dir, "documents"))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of nearly parallel embeddings."""
+    return vector_links.vector_groups(spark, _table(spark, data_dir, "embeddings"))
+
+
+def top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(spark, embeddings, embeddings["vec_id"] % 50 == 0)
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model, _ = quality.fit_quality(spark, docs, _table(spark, data_dir, "labels"))

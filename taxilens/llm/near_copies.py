@@ -26,10 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.components import components, saved
-from taxilens.llm.texts import shingle_set, slices
+from taxilens.llm.texts import shingle_sets, slices
 
 #: So many of the most common shingles are put last.  Any number gives the same groups.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 500_000
+#: A task counts shingles of about this many at a time.
+COUNTED_AT_ONCE = 6_000_000
 #: Bits of the filter that keeps texts without a candidate out of the comparison's shuffle.
 FILTER_BITS = 1 << 23
 
@@ -48,18 +50,43 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     """The shingles that most documents share, counted where a task meets them more than once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        sets: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            found, count = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+            more = count > 1
+            sets.clear()
+            seen.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found[more].view(np.int64)), pa.array(count[more].astype(np.int64))], ["shingle", "n"]
+            )
+
         for batch in batches:
             for part in slices(batch):
-                sets = [shingle_set(text) for text in part.column("text").to_pylist()]
-                found, count = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-                more = count > 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[more].view(np.int64)), pa.array(count[more].astype(np.int64))], ["shingle", "n"]
-                )
-
-    counts = docs.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where("n >= 8").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()
-    return np.sort(np.array([row["shingle"] for row in top], np.int64).view(np.uint64))
+                for found in shingle_sets(part.column("text").to_pylist()):
+                    if (digest := hashlib.blake2b(found.tobytes(), digest_size=16).digest()) not in seen:
+                        seen.add(digest)
+                        sets.append(found)
+                if sum(map(len, sets)) > COUNTED_AT_ONCE:
+                    yield counted()
+        yield counted()
+
+    counts = saved(
+        docs.sparkSession,
+        docs.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 8"),
+        "common",
+    )
+    # How often a shingle must occur for at most COMMON_SHINGLES to do so.
+    capped = counts.groupBy(F.least("n", F.lit(1_000_000)).alias("n")).count().orderBy(F.desc("n"))
+    total, least = 0, 8
+    for row in capped.toLocalIterator():
+        total += row["count"]
+        if total > COMMON_SHINGLES:
+            least = row["n"] + 1
+            break
+    top = counts.where(F.col("n") >= least).select("shingle").toPandas()["shingle"]
+    return np.sort(top.to_numpy(np.int64).view(np.uint64))
 
 
 def set_digests(docs: DataFrame) -> DataFrame:
@@ -67,11 +94,12 @@ def set_digests(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())], ["id", "n", "digest"]
-            )
+            for part in slices(batch):
+                sets = shingle_sets(part.column("text").to_pylist())
+                digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())], ["id", "n", "digest"]
+                )
 
     return docs.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, n bigint, digest binary")
 
@@ -83,8 +111,7 @@ def _indexed(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 rows: list[list] = [[], [], [], []]
-                for name, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                    found = shingle_set(text)
+                for name, found in zip(part.column("id").to_pylist(), shingle_sets(part.column("text").to_pylist())):
                     if name is None or not len(found):
                         continue
                     if len(common):
@@ -124,14 +151,14 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts link, found by comparing their whole sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, last = None, None
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                if right != last or known is None:
-                    known, last = shingle_set(right), right
-                keep.append(_linked(shingle_set(left), known))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in slices(batch, "text_a"):
+                right = part.column("text_b").to_pylist()
+                distinct = dict.fromkeys(right)  # a leader's text stands in many rows
+                distinct = dict(zip(distinct, shingle_sets(list(distinct))))
+                left = shingle_sets(part.column("text_a").to_pylist())
+                keep = [_linked(a, distinct[b]) for a, b in zip(left, right)]
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = docs.where(F.col("id").isNotNull()).where(_involved(pairs))
     rows = (
@@ -143,6 +170,14 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _of_two_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose sets don't belong to one group yet."""
+    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
+    joined = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    return joined.where("coalesce(group_a, a) != coalesce(group_b, b)").select(*pairs.columns)
+
+
 def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key, ``n_shingles`` and ``component_id``.
 
@@ -198,8 +233,18 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
         return F.floor((3 * F.col(n) + 3) / 4) - 1
 
     able = 7 * (F.col("shared") + F.greatest(beyond("n_a"), beyond("n_b"))) >= 3 * (F.col("n_a") + F.col("n_b"))
-    second = linked_pairs(docs, saved(spark, met.where(able).select("a", "b"), "pairs"))
-    groups = saved(spark, components(spark, first.union(second)), "groups")
+    left = saved(spark, met.where(able).select("a", "b", "shared"), "pairs")
+
+    # The most promising pair of every set first: most groups that belong together join by it.
+    for last in (False, False, True):
+        tried = left.select("a", "b")
+        if not last:
+            tried = left.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+        tried = saved(spark, tried, "tried")
+        first = saved(spark, first.union(linked_pairs(docs, tried)), "linked")
+        groups = saved(spark, components(spark, first), "groups")
+        if not last:
+            left = saved(spark, _of_two_groups(left.join(tried, ["a", "b"], "left_anti"), groups), "pairs")
 
     # From sets back to documents.
     stands = members.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"))

@@ -168,6 +168,20 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(shingles(words(text)[0], size))
 
 
+def shingle_sets(texts: list[str | None], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """``shingle_set`` of each text, with the words of all of them hashed together."""
+    raw = [(text or "").encode("utf-8", "replace") for text in texts]
+    hashes, starts, _ = runs(np.frombuffer(b" ".join(raw), np.uint8))
+    ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1)
+    last = np.searchsorted(starts, ends).tolist()
+    found = shingles(hashes, size) if len(hashes) >= size else hashes[:0]
+    out = []
+    for start, end in zip([0, *last], last):
+        long = end - start >= size
+        out.append(np.unique(found[start : end - size + 1] if long else shingles(hashes[start:end], size)))
+    return out
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """A batch in runs of rows whose texts hold about ``chars`` bytes together."""
     if not batch.num_rows:
