@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm import byte_bpe, near_copies, packing, personal_data, quality, vector_links, vector_search
+from taxilens.llm import (
+    byte_bpe,
+    licenses,
+    near_copies,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    vector_links,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,6 +74,16 @@ def top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest_vectors(spark, embeddings, embeddings["vec_id"] % 50 == 0)
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document."""
+    return sharding.assign_shards(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_notices(_table(spark, data_dir, "documents"))
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model, _ = quality.fit_quality(spark, docs, _table(spark, data_dir, "labels"))

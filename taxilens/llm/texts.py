@@ -46,6 +46,11 @@ _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _POWERS = np.cumprod(np.full(4096, _BASE, np.uint64))
 
 
+def lower_codes() -> np.ndarray:
+    """The codes of bytes for :func:`runs` by which A-Z equal a-z."""
+    return _CODES
+
+
 def _powers(longest: int) -> np.ndarray:
     return _POWERS if longest <= len(_POWERS) else np.cumprod(np.full(longest, _BASE, np.uint64))
 
