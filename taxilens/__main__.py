@@ -8,7 +8,8 @@
 ``all-reports`` publishes the four reports to every root; ``restart`` finishes only
 reports not completely published; ``refresh`` folds new monthly files into the
 published reports; ``report`` writes a single report's CSV folder.  Each prints a
-short summary; a failed write ends the job with an error.
+short summary; a failed write ends the job with an error.  ``--start`` and ``--end`` choose
+another period than December 2021 to February 2022.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--trips", nargs="+", required=True)
     single.add_argument("--zones", required=True)
     single.add_argument("--out", required=True, help="CSV folder to (over)write")
+    for command in commands.choices.values():
+        command.add_argument("--start", help="first pickup time of the period, e.g. 2022-04-01; default 2021-12-01")
+        command.add_argument("--end", help="end of the period, exclusive; default 2022-03-01")
     return parser
 
 
@@ -51,14 +55,14 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"taxilens-{args.command}")
     if args.command == "all-reports":
-        publish.all_reports(spark, args.trips, args.zones, args.out).show(truncate=False)
+        publish.all_reports(spark, args.trips, args.zones, args.out, args.start, args.end).show(truncate=False)
     elif args.command == "restart":
-        publish.all_reports_restart(spark, args.trips, args.zones, args.out).show(truncate=False)
+        publish.all_reports_restart(spark, args.trips, args.zones, args.out, args.start, args.end).show(truncate=False)
     elif args.command == "refresh":
-        publish.refresh_reports_for_new_months(spark, args.files, args.zones, args.state, args.out).show(truncate=False)
+        publish.refresh_reports_for_new_months(spark, args.files, args.zones, args.state, args.out, args.start, args.end).show(truncate=False)
     else:
         report = REPORTS_BY_NAME[args.name]
-        built = report.build(scan_trips(spark, args.trips), load_zone_lookup(spark, args.zones))
+        built = report.build(scan_trips(spark, args.trips), load_zone_lookup(spark, args.zones), args.start, args.end)
         write_report_csv(built, args.out, period_order(report), {report.period_column: report.header})
         print(f"{args.name} written to {args.out}")
     return 0

@@ -1,33 +1 @@
 """Column expressions: row tests, period labels, ratios, shares and zone labels."""
-
-from taxilens.functions.columns import (
-    any_blank,
-    any_nan,
-    day_key,
-    floating_columns,
-    hour_key,
-    month_key,
-    period_bounds,
-    pickup_in_period,
-    rounded_share,
-    string_columns,
-    tip_denominator,
-    tip_ratio,
-    zone_label,
-)
-
-__all__ = [
-    "any_blank",
-    "any_nan",
-    "day_key",
-    "floating_columns",
-    "hour_key",
-    "month_key",
-    "period_bounds",
-    "pickup_in_period",
-    "rounded_share",
-    "string_columns",
-    "tip_denominator",
-    "tip_ratio",
-    "zone_label",
-]

@@ -50,7 +50,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
     """Write a report as its CSV folder and return what was written."""
     spec = REPORTS_BY_NAME[name]
-    path = work_folder(spark, "reports", name)
+    path = work_folder(spark, "reports", name, unique=True)
     write_report_csv(report, path, period_order(spec), {spec.period_column: spec.header})
     return read_report_csv(spark, path, spec.schema)
 
@@ -68,13 +68,13 @@ def load_zone_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = text_lines.export_trip_lines(_trips(spark, data_dir))
-    path = work_folder(spark, "exports", "trip_lines")
+    path = work_folder(spark, "exports", "trip_lines", unique=True)
     text_lines.write_trip_lines(exported, path)
     return exported
 
 
 def parse_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_lines.ingest_trip_lines(_lines(spark, data_dir), work_folder(spark, "ingest", "trip_lines"))
+    return text_lines.ingest_trip_lines(_lines(spark, data_dir), work_folder(spark, "ingest", "trip_lines", unique=True))
 
 
 def trip_lines_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def zone_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_monthly_tip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.sampled_monthly_tip_report(_trips(spark, data_dir))
+    return monthly.sampled_monthly_tip_report(scan_trips(spark, [trips_path(data_dir)], row_ids=True))
 
 
 def approx_monthly_tip_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_trips(_trips(spark, data_dir), work_folder(spark, "quarantine", "trips"))
+    return quality.quarantine_trips(_trips(spark, data_dir), work_folder(spark, "quarantine", "trips", unique=True))
 
 
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     from taxilens.plans import publish
 
-    roots = [work_folder(spark, "published", "primary"), work_folder(spark, "published", "replica")]
+    roots = [work_folder(spark, "published", kind, unique=True) for kind in ("primary", "replica")]
     return publish.all_reports(spark, [trips_path(data_dir)], zones_path(data_dir), roots)
 
 
@@ -317,9 +317,9 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from taxilens.streaming.runner import trip_stream
+    from taxilens.streaming.runner import table_files, trip_stream
 
-    return trip_stream(spark, data_dir, "trip_records.parquet")
+    return trip_stream(spark, *table_files(spark, data_dir, "trip_records.parquet"))
 
 
 def stream_monthly_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,10 +381,10 @@ def stream_quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from taxilens.streaming import reports as streams
-    from taxilens.streaming.runner import line_stream, run_to_end
+    from taxilens.streaming.runner import line_stream, run_to_end, table_files
 
     out, checkpoint = _stream_folders(spark, "ingest_trip_lines")
-    lines = line_stream(spark, data_dir, "trip_lines.parquet")
+    lines = line_stream(spark, *table_files(spark, data_dir, "trip_lines.parquet"))
     run_to_end(streams.ingest_trip_lines(lines, out, checkpoint))
     return text_lines.read_parsed(spark, out)
 
@@ -405,4 +405,5 @@ def stream_hourly_zone_counts_watermarked(spark: SparkSession, data_dir: str) ->
 
     out, checkpoint = _stream_folders(spark, "hourly_zone_counts_watermarked")
     run_to_end(streams.hourly_zone_counts_watermarked(_trip_stream(spark, data_dir), out, checkpoint))
-    return spark.read.parquet(out).drop("batch_id")
+    # No hour may have closed yet, and then nothing has been written.
+    return spark.read.schema("hour string, pu_location_id bigint, trips bigint").parquet(out)

@@ -1,24 +1,10 @@
-"""Zone label lookups with a size-checked broadcast."""
+"""Zone label lookups; adaptive execution picks the join from the lookup's real size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A zone lookup is a city's worth of zones; far above that, let Spark shuffle.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(small)`` when it provably has at most ``max_rows`` rows, else ``small``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    table turns out to be large; a large table is then joined by a shuffle.
-    """
-    rows = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if rows <= max_rows else small
-
-
 def attach_zone_columns(
     df: DataFrame,
     zones: DataFrame,
@@ -34,10 +20,5 @@ def attach_zone_columns(
         F.col("location_id").alias("__zone_id"),
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     )
-    joined = df.join(bounded_broadcast(side), F.col(id_column) == F.col("__zone_id"), "left")
+    joined = df.join(side, F.col(id_column) == F.col("__zone_id"), "left")
     return joined.drop("__zone_id")
-
-
-def attach_zone_label(df: DataFrame, zones: DataFrame, id_column: str, label_column: str = "label") -> DataFrame:
-    """Left-join the zone's ``borough/zone/service_zone`` label; null for an unknown id."""
-    return attach_zone_columns(df, zones, id_column, {"label": label_column})

@@ -11,8 +11,6 @@ payment ranking.
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +19,8 @@ from taxilens.functions.columns import hour_key, rounded_share
 from taxilens.operators.cleaning import prepare_pickup_trips
 from taxilens.operators.ranking import rank_within
 from taxilens.operators.reshape import spread_map
-from taxilens.operators.zones import MAX_BROADCAST_ROWS, attach_zone_columns
-from taxilens.schema import PERIOD_END, PERIOD_START, REPORT_ZONE_IDS
+from taxilens.operators.zones import attach_zone_columns
+from taxilens.schema import REPORT_ZONE_IDS
 
 
 def pickup_hours(trips: DataFrame, start=None, end=None) -> DataFrame:
@@ -86,32 +84,13 @@ def with_hour_totals(zone_counts: DataFrame) -> DataFrame:
     return zone_counts.withColumn("hour_trips", F.sum("trips").over(Window.partitionBy("hour")))
 
 
-def hours_in_period(start=None, end=None) -> int:
-    """Number of clock hours the period touches: an upper bound on hourly rows."""
-    lo = _as_datetime(start, PERIOD_START)
-    hi = _as_datetime(end, PERIOD_END)
-    return max(0, math.ceil((hi - lo).total_seconds() / 3600)) + 1
-
-
-def _as_datetime(value, default: _dt.datetime) -> _dt.datetime:
-    if value is None:
-        return default
-    if isinstance(value, _dt.datetime):
-        return value
-    return _dt.datetime.fromisoformat(str(value))
-
-
 def join_hourly_totals(trips: DataFrame, start=None, end=None) -> DataFrame:
     """Per-zone counts joined to their hour's total.
 
-    The totals side holds at most one row per hour of the period, a bound known from
-    the period itself, so it is broadcast when that bound is small; otherwise the
-    join shuffles both sides on the hour.
+    Both sides are aggregates; adaptive execution picks the join from their real sizes.
     """
     zone_counts = hourly_zone_counts(trips, start, end)
     totals = zone_counts.groupBy("hour").agg(F.sum("trips").alias("hour_trips"))
-    if hours_in_period(start, end) <= MAX_BROADCAST_ROWS:
-        totals = F.broadcast(totals)
     return zone_counts.join(totals, "hour", "inner").select("hour", "pu_location_id", "trips", "hour_trips")
 
 

@@ -153,17 +153,17 @@ def zone_monthly_summary(trips: DataFrame, start=None, end=None) -> DataFrame:
 def sampled_monthly_tip_report(
     trips: DataFrame, fraction: float = 0.1, seed: int = 7, start=None, end=None
 ) -> DataFrame:
-    """The card report estimated from a Bernoulli sample of trip rows.
+    """The card report estimated from a random sample of trip rows.
 
-    Each cleaned trip is kept independently with probability ``fraction`` (filtering
-    before or after independent sampling gives the same distribution, and sampling
-    after lets the filters reach the scan).  Counts are scaled back by ``1/fraction``.
+    A trip is kept with probability ``fraction``, by a hash of the seed and its ``row_id``
+    (see ``scan_trips``), so the same files and seed give the same sample however they are
+    split; without that column, by a hash of the whole row.  Counts are scaled back by ``1/fraction``.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
-    prepared = prepare_tip_trips(trips, start, end)
-    sampled = prepared.sample(withReplacement=False, fraction=fraction, seed=seed)
-    stats = monthly_tip_stats(sampled)
+    row = ["row_id"] if "row_id" in trips.columns else trips.columns
+    chosen = F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    stats = monthly_tip_stats(prepare_tip_trips(trips.where(chosen), start, end))
     return stats.select(
         "month", "tip_percentage", F.round(F.col("trips_number") / F.lit(fraction)).cast("bigint").alias("trips_number")
     )

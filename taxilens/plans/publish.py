@@ -15,6 +15,7 @@ reports read that narrow table, so no report re-reads the twenty-column files.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -50,20 +51,25 @@ def _set_status(spark: SparkSession, root: str, name: str, state: str, rows: int
     status.coalesce(1).write.mode("overwrite").json(_status_path(root, name))
 
 
-def published_rows(spark: SparkSession, root: str, name: str) -> int | None:
-    """Row count of a completely published report at ``root``, else None."""
+def input_id(trip_paths: list[str], zones_path: str, start=None, end=None) -> str:
+    """Identifies what a report was made from: the paths and the period."""
+    return hashlib.sha256(repr((sorted(trip_paths), zones_path, str(start), str(end))).encode()).hexdigest()
+
+
+def published_rows(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> int | None:
+    """Row count of a report completely published at ``root`` (from the given input, if named), else None."""
     try:
         rows = spark.read.schema(STATUS_SCHEMA).json(_status_path(root, name)).collect()
     except AnalysisException:
         return None
-    if len(rows) != 1 or rows[0]["state"] != "complete":
+    if len(rows) != 1 or rows[0]["state"] != "complete" or run_id not in (None, rows[0]["run_id"]):
         return None
     return rows[0]["row_count"]
 
 
-def complete_everywhere(spark: SparkSession, roots: list[str], name: str) -> int | None:
+def complete_everywhere(spark: SparkSession, roots: list[str], name: str, run_id: str | None = None) -> int | None:
     """Row count when the report is complete at every destination, else None."""
-    counts = {published_rows(spark, root, name) for root in roots}
+    counts = {published_rows(spark, root, name, run_id) for root in roots}
     if len(counts) == 1 and None not in counts:
         return counts.pop()
     return None
@@ -112,14 +118,18 @@ def publish_reports(
     """
     counts: dict[str, int] = {}
     todo = []
+    run_id = input_id(trip_paths, zones_path, start, end)
     for report in REPORTS:
-        done = complete_everywhere(spark, roots, report.name) if only_missing else None
+        done = complete_everywhere(spark, roots, report.name, run_id) if only_missing else None
         if done is None:
             todo.append(report)
         else:
             counts[report.name] = done
     if todo:
-        run_id = uuid.uuid4().hex
+        # A stop from here on must not leave an earlier run's mark behind.
+        for report in todo:
+            for root in roots:
+                _set_status(spark, root, report.name, "writing", None, run_id)
         staged, staged_path = _stage_trips(spark, trip_paths, start, end)
         zones = load_zone_lookup(spark, zones_path)
         try:
@@ -127,7 +137,7 @@ def publish_reports(
             # from separate threads lets Spark run their jobs side by side.
             with ThreadPoolExecutor(max_workers=len(todo)) as pool:
                 futures = {
-                    report.name: pool.submit(publish_report, report, report.build(staged, zones), roots, run_id)
+                    report.name: pool.submit(publish_report, report, report.build(staged, zones, start, end), roots, run_id)
                     for report in todo
                 }
                 for name, future in futures.items():
@@ -208,27 +218,27 @@ def refresh_reports(
         .partitionBy("pickup_month", "file_id")
         .parquet(trips_store)
     )
-    touched = [r["pickup_month"] for r in spark.read.parquet(trips_store).where(F.col("file_id") == file_id).select("pickup_month").distinct().collect()]
+    touched = [r["pickup_month"] for r in spark.read.schema(rows.schema).parquet(trips_store).where(F.col("file_id") == file_id).select("pickup_month").distinct().collect()]
 
-    received = spark.read.parquet(trips_store).where(F.col("pickup_month").isin(touched))
+    received = spark.read.schema(rows.schema).parquet(trips_store).where(F.col("pickup_month").isin(touched))
     received = received.select(*REPORT_INPUT_COLUMNS, "row_has_nan", "row_has_blank")
     zones = load_zone_lookup(spark, zones_path)
     run_id = uuid.uuid4().hex
     for report in REPORTS:
         store = f"{state_root}/reports/{report.name}"
-        built = report.build(received, zones).withColumn("pickup_month", _period_month(report))
+        built = report.build(received, zones, start, end).withColumn("pickup_month", _period_month(report))
         (
             built.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("pickup_month")
             .parquet(store)
         )
-        current = spark.read.parquet(store).drop("pickup_month")
-        rows = current.count()
+        current = spark.read.schema(built.schema).parquet(store).drop("pickup_month")
+        row_count = current.count()
         for root in roots:
             _set_status(spark, root, report.name, "writing", None, run_id)
             write_report_csv(current, report_path(root, report.name), period_order(report), {report.period_column: report.header})
-            _set_status(spark, root, report.name, "complete", rows, run_id)
+            _set_status(spark, root, report.name, "complete", row_count, run_id)
 
     ledger = spark.createDataFrame([(file_id, file_path)], "file_id string, path string")
     ledger.write.mode("append").parquet(f"{state_root}/ledger")
@@ -236,10 +246,11 @@ def refresh_reports(
 
 
 def refresh_reports_for_new_months(
-    spark: SparkSession, file_paths: list[str], zones_path: str, state_root: str, roots: list[str]
+    spark: SparkSession, file_paths: list[str], zones_path: str, state_root: str, roots: list[str], start=None, end=None
 ) -> DataFrame:
     """Fold each file in turn (already processed files are skipped); returns the monthly report."""
     for path in file_paths:
-        refresh_reports(spark, path, zones_path, state_root, roots)
-    monthly = spark.read.parquet(f"{state_root}/reports/monthly_tip_report").drop("pickup_month")
+        refresh_reports(spark, path, zones_path, state_root, roots, start, end)
+    schema = REPORTS_BY_NAME["monthly_tip_report"].schema
+    monthly = spark.read.schema(schema).parquet(f"{state_root}/reports/monthly_tip_report")
     return monthly.orderBy(*period_order(REPORTS_BY_NAME["monthly_tip_report"])).select("month", "tip_percentage", "trips_number")

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxilens.functions.columns import day_key, hour_key, month_key, padded_month_key, pickup_in_period, tip_denominator, tip_ratio
 from taxilens.operators.cleaning import blank_row, nan_row, quarantined_rows, tag_quarantine
@@ -144,7 +145,7 @@ def quarantine_trips(trips: DataFrame, out_path: str | None = None, start=None,
     """Quarantined rows with their reasons; with ``out_path``, also publish both tables."""
     if out_path is None:
         return quarantined_rows(trips, start, end)
-    _, quarantine_path = split_quarantine(trips, out_path, start, end)
-    spark = trips.sparkSession
-    schema = tag_quarantine(trips, start, end).schema
-    return spark.read.schema(schema).parquet(quarantine_path)
+    split_quarantine(trips, out_path, start, end)
+    schema = T.StructType([*tag_quarantine(trips, start, end).schema, T.StructField("status", T.StringType())])
+    written = trips.sparkSession.read.schema(schema).parquet(out_path)
+    return written.where(F.col("status") == QUARANTINE).drop("status")

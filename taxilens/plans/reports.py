@@ -16,7 +16,8 @@ from taxilens.schema import REPORT_ZONE_IDS, TOP_DESTINATIONS
 @dataclass(frozen=True)
 class Report:
     name: str
-    build: Callable[[DataFrame, DataFrame], DataFrame]
+    #: (trips, zones, start, end) -> the report of the trips picked up from start to before end.
+    build: Callable[..., DataFrame]
     period_column: str
     header: str
     schema: T.StructType
@@ -43,10 +44,26 @@ for _i in range(TOP_DESTINATIONS):
 DAILY_SCHEMA = _schema(_daily_fields)
 
 REPORTS: list[Report] = [
-    Report("monthly_tip_report", lambda t, z: monthly.monthly_tip_report(t), "month", "YYYY-MM", MONTHLY_SCHEMA),
-    Report("hourly_pickup_report", lambda t, z: hourly.hourly_pickup_report(t), "hour", "YYYY-MM-DD-HH", HOURLY_SCHEMA),
-    Report("daily_destination_report", lambda t, z: daily.daily_destination_report(t, z), "day", "YYYY-MM-DD", DAILY_SCHEMA),
-    Report("monthly_tip_report_sql", lambda t, z: monthly.monthly_tip_report_sql(t), "month", "YYYY-MM", MONTHLY_SCHEMA),
+    Report(
+        "monthly_tip_report",
+        lambda t, z, start=None, end=None: monthly.monthly_tip_report(t, start, end),
+        "month", "YYYY-MM", MONTHLY_SCHEMA,
+    ),
+    Report(
+        "hourly_pickup_report",
+        lambda t, z, start=None, end=None: hourly.hourly_pickup_report(t, start, end),
+        "hour", "YYYY-MM-DD-HH", HOURLY_SCHEMA,
+    ),
+    Report(
+        "daily_destination_report",
+        lambda t, z, start=None, end=None: daily.daily_destination_report(t, z, start=start, end=end),
+        "day", "YYYY-MM-DD", DAILY_SCHEMA,
+    ),
+    Report(
+        "monthly_tip_report_sql",
+        lambda t, z, start=None, end=None: monthly.monthly_tip_report_sql(t, start, end),
+        "month", "YYYY-MM", MONTHLY_SCHEMA,
+    ),
 ]
 REPORTS_BY_NAME = {r.name: r for r in REPORTS}
 

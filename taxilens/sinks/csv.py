@@ -15,6 +15,8 @@ CSV_OPTIONS = {
     "header": "true",
     "nullValue": "null",
     "emptyValue": "",
+    # Quotes are doubled, as other CSV readers expect.
+    "escape": '"',
     # Zone names may start or end with spaces; keep them.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -55,4 +57,4 @@ def deliver_report(
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report folder back with its declared schema (header names are ignored)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "true").option("multiLine", "true").csv(path)

@@ -23,9 +23,10 @@ FIELD_COUNT = len(LINE_FIELDS)
 # Outcomes of a line, in the order they are tested.
 OUTCOMES = ("blank", "header", "field_count", "bad_timestamp", "bad_number", "valid")
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# \z is the very end; $ would also match before a last line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 # ---------------------------------------------------------------- rendering
@@ -94,7 +95,7 @@ def write_trip_lines(lines: DataFrame, path: str) -> None:
 
 def _fields(line: Column) -> Column:
     """Fields with surrounding spaces and tabs removed."""
-    stripped = F.regexp_replace(line, "\r$", "")
+    stripped = F.regexp_replace(line, r"\r\z", "")
     return F.transform(F.split(stripped, ",", -1), lambda f: F.trim(f, F.lit(" \t")))
 
 
@@ -119,21 +120,6 @@ def _all_of(tests: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, tests)
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Parsing is CPU-heavy: give it every core when the input arrives in few partitions.
-
-    On a cluster the text comes in many file splits and this is a no-op; a single
-    large file read as one split is spread round-robin first.  Streams are left as
-    they arrive.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def classify_trip_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``outcome`` and, for valid lines, the typed trip fields.
 
@@ -142,7 +128,7 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
     ``bad_number``, else ``valid``.
     """
     names = [n for n, _ in LINE_FIELDS]
-    split = _spread(lines).select("line_id", "source_file", "line", _fields(F.col("line")).alias("__f"))
+    split = lines.select("line_id", "source_file", "line", _fields(F.col("line")).alias("__f"))
     f = F.col("__f")
     typed = split.select(
         "line_id",
@@ -159,7 +145,7 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
     ts_ok = [ok(i) for i, (_, t) in enumerate(LINE_FIELDS) if isinstance(t, T.TimestampNTZType)]
     num_ok = [ok(i) for i, (_, t) in enumerate(LINE_FIELDS) if isinstance(t, (T.LongType, T.DoubleType))]
     outcome = (
-        F.when(F.regexp_replace(F.col("line"), "\r$", "").rlike(r"^[ \t]*$"), F.lit("blank"))
+        F.when(F.regexp_replace(F.col("line"), r"\r\z", "").rlike(r"^[ \t]*\z"), F.lit("blank"))
         .when(F.get(f, 0) == F.lit("vendor_id"), F.lit("header"))
         .when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
         .when(~_all_of(ts_ok), F.lit("bad_timestamp"))
@@ -208,14 +194,22 @@ def split_for_writing(classified: DataFrame) -> DataFrame:
     )
 
 
+#: The table that an ingest folder holds, with its partition column last.
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType())]
+    + [T.StructField(name, dtype) for name, dtype in LINE_FIELDS]
+    + [T.StructField(name, T.StringType()) for name in ("source_file", "reason", "line", "status")]
+)
+
+
 def read_parsed(spark, path: str) -> DataFrame:
     """The typed trip table of an ingest folder."""
-    return spark.read.parquet(path).where(F.col("status") == PARSED).select(*PARSED_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).where(F.col("status") == PARSED).select(*PARSED_COLUMNS)
 
 
 def read_rejected(spark, path: str) -> DataFrame:
     """The quarantine table of an ingest folder: ``line_id, source_file, reason, line``."""
-    return spark.read.parquet(path).where(F.col("status") == REJECTED).select("line_id", "source_file", "reason", "line")
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).where(F.col("status") == REJECTED).select("line_id", "source_file", "reason", "line")
 
 
 def ingest_trip_lines(lines: DataFrame, path: str) -> DataFrame:

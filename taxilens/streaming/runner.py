@@ -21,6 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from taxilens.schema import TRIP_SCHEMA
 
 
+def table_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Folder and name pattern under which a table's files arrive: its own folder, or one file beside others."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path.toString(), None) if system.getFileStatus(path).isDirectory() else (folder, table)
+
+
 def trip_stream(spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip rows arriving as Parquet files in ``folder`` (optionally only files matching ``file_pattern``)."""
     reader = spark.readStream.schema(TRIP_SCHEMA)
