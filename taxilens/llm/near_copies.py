@@ -31,7 +31,7 @@ from taxilens.llm.texts import shingle_sets, slices
 #: So many of the most common shingles are put last.  Any number gives the same groups.
 COMMON_SHINGLES = 500_000
 #: A task counts shingles of about this many at a time.
-COUNTED_AT_ONCE = 6_000_000
+COUNTED_AT_ONCE = 3_000_000
 #: Bits of the filter that keeps texts without a candidate out of the comparison's shuffle.
 FILTER_BITS = 1 << 23
 

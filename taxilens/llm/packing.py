@@ -31,7 +31,7 @@ END_OF_TEXT = 2
 CLASSES = 64
 PIECES_PER_WINDOW = 4
 #: Tokens that a task gathers before it packs them.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 
 Piece = tuple[int, int, int]  # document, start, length
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Texts are handed to the Python helpers in slices of about this many characters.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 _SEGMENT_BYTES = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
