@@ -207,8 +207,8 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     # Every set against the leader of most of its lists.
     shared = lists.where("id != leader").groupBy("id", "leader").agg(F.count("*").alias("shared"))
     best = shared.groupBy("id").agg(F.max(F.struct("shared", "leader")).alias("best"))
-    first = saved(spark, linked_pairs(docs, saved(spark, best.select(F.col("id").alias("a"), F.col("best.leader").alias("b")), "pairs")), "linked")
-    groups = saved(spark, components(spark, first), "groups")
+    led = saved(spark, best.select(F.col("id").alias("a"), F.col("best.leader").alias("b")), "pairs")
+    groups = saved(spark, components(spark, linked_pairs(docs, led)), "groups")
 
     # Pairs of different groups, by lists and blocks of sizes within a factor of 4/3.
     grouped = lists.join(groups, lists["id"] == groups["node"], "left").select(
@@ -241,8 +241,8 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
         if not last:
             tried = left.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
         tried = saved(spark, tried, "tried")
-        first = saved(spark, first.union(linked_pairs(docs, tried)), "linked")
-        groups = saved(spark, components(spark, first), "groups")
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(linked_pairs(docs, tried))
+        groups = saved(spark, components(spark, links), "groups")
         if not last:
             left = saved(spark, _of_two_groups(left.join(tried, ["a", "b"], "left_anti"), groups), "pairs")
 
