@@ -1,10 +1,10 @@
 """Data-quality reports over trip rows.
 
 Two rows are "the same" when all their columns are equal, NaN equal to NaN and
-null equal to null; Spark's grouping has exactly these semantics, so duplicate
-detection is a ``groupBy`` over every column.  The defect flags of a row are a
-function of the row, so the quality summary aggregates each distinct row once
-(with its copy count) and then rolls up per file: one shuffle over the trips.
+null equal to null; Spark's grouping has exactly these semantics, so finding the
+repeated rows themselves is a ``groupBy`` over every column.  The quality summary
+only counts them: it groups by a 128-bit digest of the row and its defects, so its one
+shuffle carries a few numbers per distinct row instead of all columns.
 """
 
 from __future__ import annotations
@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilens.functions.columns import day_key, hour_key, month_key, padded_month_key, pickup_in_period, tip_denominator, tip_ratio
+from taxilens.functions.columns import (
+    day_key,
+    floating_columns,
+    hour_key,
+    month_key,
+    padded_month_key,
+    pickup_in_period,
+    tip_denominator,
+    tip_ratio,
+)
 from taxilens.operators.cleaning import blank_row, nan_row, quarantined_rows, tag_quarantine
 from taxilens.schema import PICKUP
 
@@ -39,6 +48,15 @@ def defect_flags(trips: DataFrame, start=None, end=None) -> list[Column]:
 DEFECTS = ["nan_rows", "nan_rows_exempt", "null_passenger", "null_amount", "out_of_period", "negative_fare", "zero_denominator"]
 
 
+def row_digest(trips: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that are equal for equal rows (NaN as NaN, null as null, -0.0 as 0.0)."""
+    floating = set(floating_columns(trips))
+    # Hashing skips nulls, so their places are hashed as a text of their own.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in trips.columns])
+    values = [F.when(F.col(c) == 0, 0.0).otherwise(F.col(c)) if c in floating else F.col(c) for c in trips.columns]
+    return [F.xxhash64(nulls, *values).alias("digest_a"), F.xxhash64(*reversed(values), nulls).alias("digest_b")]
+
+
 def summarize_defects(distinct_rows: DataFrame) -> DataFrame:
     """Per-file totals from ``source_file, copies`` and the defect flags of distinct rows."""
     sums = [F.sum(F.when(F.col(d), F.col("copies")).otherwise(0)).cast("bigint").alias(d) for d in DEFECTS]
@@ -52,10 +70,8 @@ def summarize_defects(distinct_rows: DataFrame) -> DataFrame:
 
 def trip_quality_summary(trips: DataFrame, start=None, end=None) -> DataFrame:
     """Per monthly file: rows, each defect's count, and repeated rows (rows minus distinct rows)."""
-    columns = list(trips.columns)
-    distinct_rows = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    flagged = distinct_rows.select("source_file", "copies", *defect_flags(distinct_rows, start, end))
-    return summarize_defects(flagged)
+    flagged = trips.select("source_file", *row_digest(trips), *defect_flags(trips, start, end))
+    return summarize_defects(flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:

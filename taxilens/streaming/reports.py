@@ -23,8 +23,7 @@ from taxilens.operators.ranking import rank_within
 from taxilens.operators.zones import attach_zone_columns
 from taxilens.plans.daily import busiest_first
 from taxilens.plans.hourly import pickup_hours, preferred_payment
-from taxilens.plans.quality import DEFECTS, defect_flags
-from taxilens.schema import TRIP_COLUMNS
+from taxilens.plans.quality import DEFECTS, defect_flags, row_digest
 from taxilens.sources.lines import classify_trip_lines, split_for_writing
 from taxilens.streaming.runner import append_batch, overwrite_table, start
 
@@ -116,7 +115,7 @@ def trip_quality_counts(
     """Running per-file defect counts, as two queries over the same stream.
 
     One keeps the defect counts per file (state: one row per file).  The other
-    drops rows already seen (state: the distinct rows) and counts distinct rows per
+    drops rows already seen (state: a 128-bit digest of each) and counts distinct rows per
     file, so ``repeated_rows = rows - distinct rows`` compares each row with all
     earlier rows of its file.  ``read_quality_counts`` joins the two tables.
     """
@@ -125,7 +124,8 @@ def trip_quality_counts(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(d)).alias(d) for d in DEFECTS],
     )
-    distinct = trips.dropDuplicates(TRIP_COLUMNS).groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    seen = trips.select("source_file", *row_digest(trips)).dropDuplicates()
+    distinct = seen.groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
     q1 = start(counts, overwrite_table(counts_out), f"{checkpoint}/counts", "complete", once)
     q2 = start(distinct, overwrite_table(distinct_out), f"{checkpoint}/distinct", "complete", once)
     return q1, q2
