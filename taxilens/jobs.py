@@ -175,6 +175,10 @@ def hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_zone_counts(_trips(spark, data_dir))
 
 
+def hourly_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly.hourly_zone_balance(_trips(spark, data_dir))
+
+
 def hourly_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_tip_stats(_trips(spark, data_dir))
 

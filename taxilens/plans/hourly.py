@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.columns import hour_key, rounded_share
-from taxilens.operators.cleaning import prepare_pickup_trips
+from taxilens.operators.cleaning import drop_nan_rows, filter_pickup_period, prepare_pickup_trips
 from taxilens.operators.ranking import rank_within
 from taxilens.operators.reshape import spread_map
 from taxilens.operators.zones import attach_zone_columns
-from taxilens.schema import REPORT_ZONE_IDS
+from taxilens.schema import PICKUP, REPORT_ZONE_IDS
 
 
 def pickup_hours(trips: DataFrame, start=None, end=None) -> DataFrame:
@@ -38,6 +38,25 @@ def hourly_zone_counts(trips: DataFrame, start=None, end=None) -> DataFrame:
     return hours.groupBy("hour", "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def hourly_zone_balance(trips: DataFrame, start=None, end=None) -> DataFrame:
+    """Taxis hired and set free per hour and zone, with the zone's drop-offs minus pickups since midnight.
+
+    Each trip counts once where and when it started and once where and when it ended, as recorded.
+    """
+    kept = filter_pickup_period(drop_nan_rows(trips), start, end)
+    pickup = F.struct(hour_key(PICKUP).alias("hour"), F.col("pu_location_id").alias("location_id"), F.lit(1).alias("p"), F.lit(0).alias("d"))
+    dropoff = F.struct(
+        hour_key("tpep_dropoff_datetime").alias("hour"), F.col("do_location_id").alias("location_id"), F.lit(0).alias("p"), F.lit(1).alias("d")
+    )
+    counts = (
+        kept.select(F.inline(F.array(pickup, dropoff)))
+        .groupBy("hour", "location_id")
+        .agg(F.sum("p").alias("pickups"), F.sum("d").alias("dropoffs"))
+    )
+    since_midnight = Window.partitionBy("location_id", F.substring("hour", 1, 10)).orderBy("hour")
+    return counts.withColumn("day_balance", F.sum(F.col("dropoffs") - F.col("pickups")).over(since_midnight))
+
+
 def hourly_tip_stats(trips: DataFrame, start=None, end=None) -> DataFrame:
     """Mean and population standard deviation (0 for one trip) of tips per hour."""
     return (
