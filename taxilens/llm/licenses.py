@@ -43,40 +43,84 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), _OTHER, lower_codes())
 
 
+class _Notice:
+    """The distinct shingles of a notice, and how to tell its copies apart."""
+
+    def __init__(self, text: str):
+        self.hashes, first, count = np.unique(shingles(_words(text)[0]), return_index=True, return_counts=True)
+        size = len(self.hashes)
+        self.order = np.argsort(np.argsort(first))  # as they follow each other in the notice
+        self.repeated = count > 1
+        self.needed = int(np.ceil(CONTAINED * size))
+        # From the end of one sufficient copy to the start of the next, the order falls by this much at least.
+        self.fall = 2 * self.needed - 1 - size
+        self.step = 1 << int(np.ceil(np.log2(max(size, 1) * 1.25)))  # half a window holds the notice and a quarter more
+
+    def copies(self, places: np.ndarray, which: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """First and last shingle and share of each copy, from all places of the notice's shingles."""
+        if len(places) < self.needed:
+            return
+        apart = np.flatnonzero((np.diff(text_of[places]) != 0) | (np.diff(places) > self.step)) + 1
+        cuts = np.array([0, *apart, len(places)])
+        # A shingle that the notice repeats has no place of its own in the order: it goes with the one before.
+        known = np.maximum.accumulate(np.where(self.repeated[which], 0, np.arange(len(which))))
+        falls = np.flatnonzero(-np.diff(self.order[which[known]]) >= self.fall) + 1
+        for run in np.flatnonzero(np.diff(cuts) >= self.needed).tolist():
+            start, end = int(cuts[run]), int(cuts[run + 1])
+            inner = falls[np.searchsorted(falls, start, "right") : np.searchsorted(falls, end)].tolist()
+            for low, high in zip([start, *inner], [*inner, end]):
+                # A part that suffices is a copy by itself; others count together with the parts before them.
+                begin = low if len(np.unique(which[low:high])) >= self.needed else start
+                part = which[begin:high]
+                held = np.bincount(part, minlength=len(self.hashes))
+                share = np.count_nonzero(held) / len(self.hashes)
+                if share < CONTAINED:
+                    continue
+                start = high
+                while held[which[begin]] > 1 and not self.repeated[which[begin]]:  # a stray one before the copy
+                    held[which[begin]] -= 1
+                    begin += 1
+                while held[which[high - 1]] > 1 and not self.repeated[which[high - 1]]:
+                    held[which[high - 1]] -= 1
+                    high -= 1
+                first, last = int(places[begin]), int(places[high - 1])
+                if last - first < 2 * self.step:
+                    yield first, last, share
+
+
 class _Finder:
     def __init__(self, notices: Mapping[str, str]):
         self.names = list(notices)
-        self.sets = [np.unique(shingles(_words(text)[0])) for text in notices.values()]
+        self.notices = [_Notice(text) for text in notices.values()]
         self.by_step: dict[int, list[int]] = {}
-        for i, one in enumerate(self.sets):
-            if len(one):  # half a window holds the notice and a quarter more
-                self.by_step.setdefault(1 << int(np.ceil(np.log2(len(one) * 1.25))), []).append(i)
+        for i, one in enumerate(self.notices):
+            if len(one.hashes):
+                self.by_step.setdefault(one.step, []).append(i)
 
-    def find(self, found: np.ndarray, whole: np.ndarray) -> list[tuple[int, int, int, float]]:
+    def find(self, found: np.ndarray, text_of: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(notice, first and last shingle, share) of the notices within some shingles in text order.
 
-        ``whole`` marks the shingles that lie within one text.
+        ``text_of`` numbers the text that a shingle lies in; it is -1 for one that reaches over two.
         """
         out = []
         steps = sorted(self.by_step)
-        near = {step: np.zeros(-(-len(found) // step), bool) for step in steps}
+        near = {i: np.zeros(-(-len(found) // step) + 2, bool) for step in steps for i in self.by_step[step]}
         for factor in _FACTORS:
-            low, at = np.where(whole, found * factor, _LARGEST), 1
+            low, at = np.where(text_of >= 0, found * factor, _LARGEST), 1
             for step in steps:
                 while at < step:
                     low, at = np.minimum(low[::2], np.append(low[1::2], low[-1:])[: len(low[::2])]), at * 2
                 for i in self.by_step[step]:
-                    hit = low == (self.sets[i] * factor).min()
-                    near[step] |= hit
-                    near[step][:-1] |= hit[1:]  # a window is a step and the next one
-        for step, some in self.by_step.items():
-            for window in np.flatnonzero(near[step]).tolist():
-                start, end = window * step, (window + 2) * step
-                for i in some:
-                    places = np.flatnonzero(np.isin(found[start:end], self.sets[i]) & whole[start:end]) + start
-                    share = len(np.unique(found[places])) / len(self.sets[i])
-                    if share >= CONTAINED:
-                        out.append((i, int(places[0]), int(places[-1]), share))
+                    near[i][1:-1] |= low == (self.notices[i].hashes * factor).min()
+        for i, hit in near.items():
+            one = self.notices[i]
+            # A window is a step and the next one: those around a hit are looked through.
+            around = np.flatnonzero(hit[1:-1] | hit[:-2] | hit[2:])
+            places = (around[:, None] * one.step + np.arange(one.step)).ravel()
+            places = places[places < len(found)]
+            which = np.minimum(np.searchsorted(one.hashes, found[places]), len(one.hashes) - 1)
+            same = (one.hashes[which] == found[places]) & (text_of[places] >= 0)
+            out += [(i, *copy) for copy in one.copies(places[same], which[same], text_of)]
         return out
 
 
@@ -92,7 +136,7 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, key: str
         for batch in batches:
             for part in slices(batch, chars=2_000_000):
                 texts = [one or "" for one in part.column("text").to_pylist()]
-                whole = "\n".join(texts)  # a match that reaches over two texts is dropped below
+                whole = "\n".join(texts)
                 hashes, starts, ends = _words(whole)
                 rows: list[tuple] = []
                 if len(hashes):
@@ -102,20 +146,12 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, key: str
                     found = shingles(hashes)
                     text_of = np.searchsorted(borders, starts, "right")
                     inside = text_of[: len(found)] == text_of[size - 1 :]
-                    # Neighbouring windows meet the same notice: its fullest match counts.
-                    matches = sorted(finder.find(found, inside), key=lambda m: (m[0], -m[3], m[1]))
-                    taken: dict[int, list[tuple[int, int]]] = {}
-                    for notice, first, last, share in matches:
-                        others = taken.setdefault(notice, [])
-                        if any(first <= end and start <= last for start, end in others):
-                            continue
-                        others.append((first, last))
+                    for notice, first, last, share in finder.find(found, np.where(inside, text_of[: len(found)], -1)):
                         a, b = int(starts[first]), int(ends[last + size - 1])
                         row = int(text_of[first])
-                        if row == int(text_of[last]):
-                            begin = int(borders[row - 1]) if row else 0
-                            start = len(raw[begin:a].decode())
-                            rows.append((row, finder.names[notice], start, start + len(raw[a:b].decode()), share))
+                        begin = int(borders[row - 1]) if row else 0
+                        start = len(raw[begin:a].decode())
+                        rows.append((row, finder.names[notice], start, start + len(raw[a:b].decode()), share))
                 rows = sorted(rows)
                 columns = [*zip(*rows)] or [[]] * 5
                 yield pa.RecordBatch.from_arrays(

@@ -116,6 +116,19 @@ def test_licences_word_for_word_and_changed(spark):
     assert texts[3][rows[3, "MIT-text"]["start"] :].startswith("Permission is hereby")
 
 
+def test_every_copy_of_a_licence_is_found(spark):
+    short, long = licenses.NOTICES["GPL-3.0"], licenses.NOTICES["MIT-text"]
+    texts = [short, short, *[f"{long} {' '.join(WORDS[:10])}"] * 50, f"{long}\n{long.replace('merge', 'join')} {short} {short}"]
+    rows = licenses.find_notices(_docs(spark, texts).coalesce(1)).collect()
+    found = sorted((r["doc_id"], r["license"], r["start"]) for r in rows if r["license"] in ("GPL-3.0", "MIT-text"))
+    last = len(texts) - 1
+    again = texts[last].index(short)
+    assert found == [
+        (0, "GPL-3.0", 0), (1, "GPL-3.0", 0), *((i, "MIT-text", 0) for i in range(2, last)),
+        (last, "GPL-3.0", again), (last, "GPL-3.0", again + len(short) + 1), (last, "MIT-text", 0), (last, "MIT-text", len(long) + 1),
+    ]
+
+
 def test_secrets_are_told_from_long_words(spark):
     rng = np.random.default_rng(9)
     # Made-up keys.
