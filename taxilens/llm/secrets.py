@@ -2,7 +2,7 @@
 
 Long runs of key characters are candidates.  Each is measured by its length, its changes
 between kinds of characters, how much of it common words and syllables cover, the path it
-was found under and the word before it.  A forest trained on labelled findings decides.
+was found under, and the word and the signs before it.  A forest trained on labelled findings decides.
 Everything runs as built-in functions and Spark's own forest.
 """
 
@@ -20,33 +20,53 @@ MAX_FINDINGS = 20_000
 TREES, DEPTH, SEED = 20, 6, 7
 
 _KEY = "A-Za-z0-9_+/-"
-_CANDIDATE = rf"[{_KEY}]{{0,40}}+[^{_KEY}]{{1,6}}+[{_KEY}]{{16,}}+"
 # Words that announce a secret, and path names under which examples are kept.
-_ANNOUNCED = r"^(password|passwd|pwd|pass|token|secret|key|apikey|api_key|api-key|auth|bearer|credential|credentials)$"
+_ANNOUNCING = "password|passwd|pwd|pass|passphrase|token|secret|key|auth|bearer|credential|credentials"
 _EXAMPLES = r"(?i)(test|example|sample|fixture|mock|demo)"
+_SIGN = r"(?:=>|:=|[=:])"
+# Groups: the word before, what is between, and the candidate.
+_CANDIDATE = rf"(?:\G|(?<![{_KEY}]))([{_KEY}]{{0,40}}+)([^{_KEY}]{{1,6}}+)([{_KEY}]{{16,}}+)"
+# Marks that enclose a candidate and part its columns while a text is cut up.
+_BEGIN, _PART = "\x01", "\x02"
 # Common words and syllables of English, French, German and Spanish.
 _SYLLABLES = (
     "tion the and ing ent ion her for tha nth int ere ter est ers ati hat ate all eth hes ver his ith oth res ont "
     "ment que les eau eux aux elle ait our ais sch ein ich und der die che gen ung ber heit keit lich "
     "cion ado los que aci ara con mente dos esta"
 ).split()
-MEASURES = ("length", "changes", "digits", "upper", "variety", "covered", "announced", "example_path")
+MEASURES = ("length", "changes", "digits", "upper", "variety", "covered", "announced", "assigned", "example_path")
 
 
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """One row per distinct candidate of a text: key, ``start`` (code points, from 0), ``before``, ``secret``, ``path``.
+    """One row per candidate: key, ``start`` (code points, from 0), ``before``, ``between``, ``secret``, ``path``.
 
-    A null or empty text has none.  A candidate that recurs after the same word is listed at its first place.
+    ``before`` is the word before the candidate and ``between`` what stands between them.  Every
+    occurrence has its own row.  A null or empty text has none.
     """
-    padded = F.concat(F.lit(" "), F.col("text"))
-    found = F.array_distinct(F.regexp_extract_all(padded, F.lit(_CANDIDATE), F.lit(0)))
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), docs[path].cast("string").alias("path"))
-    placed = F.transform(found, lambda m: F.struct(m.alias("match"), F.position(m, padded).alias("at")))
-    secret = F.regexp_extract("found.match", rf"[{_KEY}]+$", 0)
-    return rows.select("key", "path", F.explode(placed).alias("found")).select(
+    padded = F.concat(F.lit(" "), F.translate("text", _BEGIN + _PART, "  "))
+    marked = F.regexp_replace(padded, _CANDIDATE, f"{_BEGIN}$1{_PART}$2{_PART}$3{_PART}")
+
+    def cut(pieces: Column) -> Column:
+        # The first piece is the text before all candidates; each other one is a candidate with the text after it.
+        # A piece begins where the one before ends; three marks in each, and the blank put before the text, don't count.
+        begins = F.aggregate(
+            F.transform(pieces, lambda piece: F.length(piece) - 3),
+            F.array(F.lit(2)),
+            lambda done, length: F.concat(done, F.array(F.element_at(done, -1) + length)),
+        )
+        placed = F.zip_with(pieces, begins, lambda piece, begin: F.struct(F.split(piece, _PART).alias("part"), begin.alias("begin")))
+        return F.slice(placed, 2, F.size(pieces) - 1)
+
+    # As a lambda's argument, the marked text is made once.
+    found = F.transform(F.array(F.split(marked, _BEGIN)), cut)[0]
+    placed = rows.select("key", "path", F.explode(found).alias("found"))
+    before, between, secret = (F.col("found.part")[i] for i in range(3))
+    return placed.select(
         F.col("key").alias(key),
-        (F.col("found.at") - 2 + F.length("found.match") - F.length(secret)).alias("start"),
-        F.regexp_extract("found.match", rf"^[{_KEY}]*", 0).alias("before"),
+        (F.col("found.begin") + F.length(before) + F.length(between)).alias("start"),
+        before.alias("before"),
+        between.alias("between"),
         secret.alias("secret"),
         "path",
     )
@@ -69,14 +89,15 @@ def measured(candidates: DataFrame) -> DataFrame:
         "upper": _share("[A-Z]+"),
         "variety": F.size(F.array_distinct(F.split("secret", ""))) / F.least(F.length("secret"), F.lit(64)),
         "covered": _share("(?i)" + "|".join(_SYLLABLES)),
-        "announced": F.lower("before").rlike(_ANNOUNCED),
+        "announced": F.col("before").rlike(f"(?i)({_ANNOUNCING})$"),
+        "assigned": F.col("between").rlike(_SIGN),
         "example_path": F.col("path").rlike(_EXAMPLES),
     }
     return candidates.withColumns({f"m_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in columns.items()})
 
 
 def train_forest(findings: DataFrame) -> PipelineModel:
-    """Fit on labelled findings: columns secret, before, path and is_secret.
+    """Fit on labelled findings: columns secret, before, between, path and is_secret.
 
     Null labels are left out; both labels must occur.
     """
@@ -94,9 +115,12 @@ def train_forest(findings: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, forest]).fit(measured(sample))
 
 
-def find_secrets(docs: DataFrame, forest: PipelineModel, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
+def judge(candidates: DataFrame, forest: PipelineModel) -> DataFrame:
     """The candidates that the forest takes for secrets, with its ``probability``."""
-    judged = forest.transform(measured(find_candidates(docs, key, text, path)))
-    return judged.where("prediction = 1").select(
-        key, "start", "before", "secret", "path", vector_to_array("chances")[1].alias("probability")
-    )
+    judged = forest.transform(measured(candidates)).where("prediction = 1")
+    return judged.select(*candidates.columns, vector_to_array("chances")[1].alias("probability"))
+
+
+def find_secrets(docs: DataFrame, forest: PipelineModel, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
+    """The secrets of texts: their candidates that the forest takes for secrets."""
+    return judge(find_candidates(docs, key, text, path), forest)

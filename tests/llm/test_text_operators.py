@@ -139,6 +139,14 @@ def test_secrets_are_told_from_long_words(spark):
     assert {r["secret"] for r in secrets.find_secrets(docs, forest).collect()} == set(keys)
 
 
+def test_every_occurrence_of_a_secret_has_its_place(spark):
+    key = "0123456789abcdef" * 2  # made up
+    texts = [f'é token = "{key}" 🙂 token = "{key}"\ntoken = "{key}"', "\x01\x02 " + key, None]
+    rows = secrets.find_candidates(_docs(spark, texts)).collect()
+    found = sorted((r["doc_id"], r["start"]) for r in rows if r["secret"] == key)
+    assert found == [(i, m.start()) for i, text in enumerate(texts[:2]) for m in re.finditer(key, text)]
+
+
 def test_shards_fit_their_limit(spark):
     docs = _docs(spark, [None, "", *("x" * (i % 90) for i in range(500)), "y" * 5000])
     rows = sharding.assign_shards(docs, limit=2000).toPandas()
