@@ -1,6 +1,7 @@
 """Find secrets in texts and remove false positives with a random forest.
 
-Long runs of key characters are candidates.  Each is measured by its length, its changes
+Long runs of key characters are candidates, and so is whatever follows a word that announces
+a secret, as in ``password = ...``.  Each is measured by its length, its changes
 between kinds of characters, how much of it common words and syllables cover, the path it
 was found under, and the word and the signs before it.  A forest trained on labelled findings decides.
 Everything runs as built-in functions and Spark's own forest.
@@ -24,8 +25,16 @@ _KEY = "A-Za-z0-9_+/-"
 _ANNOUNCING = "password|passwd|pwd|pass|passphrase|token|secret|key|auth|bearer|credential|credentials"
 _EXAMPLES = r"(?i)(test|example|sample|fixture|mock|demo)"
 _SIGN = r"(?:=>|:=|[=:])"
-# Groups: the word before, what is between, and the candidate.
-_CANDIDATE = rf"(?:\G|(?<![{_KEY}]))([{_KEY}]{{0,40}}+)([^{_KEY}]{{1,6}}+)([{_KEY}]{{16,}}+)"
+_QUOTE = "[\"'`]"
+# After an announcing word: all up to the closing quote, or else up to white space.
+_VALUE = rf"(?<={_QUOTE})[^\"'`\r\n]++(?={_QUOTE})|[^\s\"'`]*[^\s\"'`.,;:)\]}}>]"
+# Groups: the word before, then what is between and the value, after an announcing word (2, 3) or any other (4, 5).
+_CANDIDATE = (
+    rf"(?:\G|(?<![{_KEY}]))([{_KEY}]{{0,40}}+)(?:"
+    rf"(?<=(?i:{_ANNOUNCING}))({_QUOTE}?\s{{0,9}}+{_SIGN}\s{{0,9}}+{_QUOTE}?+|\s{{1,9}}+{_QUOTE}?+)"
+    rf"(?![{_KEY}]{{0,40}}(?i:{_ANNOUNCING})(?![{_KEY}]))({_VALUE})"
+    rf"|([^{_KEY}]{{1,6}}+)([{_KEY}]{{16,}}+))"
+)
 # Marks that enclose a candidate and part its columns while a text is cut up.
 _BEGIN, _PART = "\x01", "\x02"
 # Common words and syllables of English, French, German and Spanish.
@@ -45,7 +54,7 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", pa
     """
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), docs[path].cast("string").alias("path"))
     padded = F.concat(F.lit(" "), F.translate("text", _BEGIN + _PART, "  "))
-    marked = F.regexp_replace(padded, _CANDIDATE, f"{_BEGIN}$1{_PART}$2{_PART}$3{_PART}")
+    marked = F.regexp_replace(padded, _CANDIDATE, f"{_BEGIN}$1{_PART}$2$4{_PART}$3$5{_PART}")
 
     def cut(pieces: Column) -> Column:
         # The first piece is the text before all candidates; each other one is a candidate with the text after it.

@@ -147,6 +147,23 @@ def test_every_occurrence_of_a_secret_has_its_place(spark):
     assert found == [(i, m.start()) for i, text in enumerate(texts[:2]) for m in re.finditer(key, text)]
 
 
+def test_short_passwords_are_found(spark):
+    # Made-up passwords.
+    announced = {
+        'db_password = "p@ss w0rd!"': "p@ss w0rd!", "PASSWORD: hunter2.": "hunter2", "{'clientSecret': 'x!y'}": "x!y",
+        "secret key: a.b$c9": "a.b$c9", "pwd=correct.horse-battery@9 ": "correct.horse-battery@9",
+    }
+    rng = np.random.default_rng(4)
+    known = [f"password = {''.join(rng.choice(list('abcXYZ0189@!$'), 9))}x" for _ in range(40)]
+    texts = [*announced, *known, *(f"the key {word} was" for word in WORDS)]
+    docs = _docs(spark, texts)
+    first, last = len(announced), len(announced) + len(known)
+    findings = secrets.find_candidates(docs).where(f"doc_id >= {first}").withColumn("is_secret", secrets.F.col("doc_id") < last)
+    rows = secrets.find_secrets(docs.where(f"doc_id < {first}"), secrets.train_forest(findings)).collect()
+    assert {texts[r["doc_id"]]: r["secret"] for r in rows} == announced
+    assert all(texts[r["doc_id"]].startswith(r["secret"], r["start"]) for r in rows)
+
+
 def test_shards_fit_their_limit(spark):
     docs = _docs(spark, [None, "", *("x" * (i % 90) for i in range(500)), "y" * 5000])
     rows = sharding.assign_shards(docs, limit=2000).toPandas()
