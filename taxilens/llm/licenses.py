@@ -19,11 +19,49 @@ from taxilens.llm.texts import SHINGLE_WORDS, lower_codes, mix, runs, shingles,
 
 BANDS = 96
 CONTAINED = 0.75
-# Wording of common licence notices.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+#: Notices of fewer words are compared by pairs of words, so that a changed word leaves most of them.
+SHORT_WORDS, SHORT_SHINGLE = 20, 2
+_GNU = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+)
+_GPL, _LGPL, _AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
+
+
+def _gnu(name: str, short: str, version: str, *things: str) -> tuple[str, ...]:
+    return (
+        *(_GNU.format(thing, name, version) for thing in things),
+        f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation",
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"licensed under the GNU {name}, version {version}",
+        f"licensed under the GNU {name} v{version}",
+        f"GNU {name} Version {version}",
+        f"released under the {short}v{version} license",
+        f"SPDX-License-Identifier: {short}-{version if '.' in version else version + '.0'}",
+    )
+
+
+# Wordings of common licence notices.  The full texts of these licences hold one of them, too.
+NOTICES: dict[str, str | tuple[str, ...]] = {
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.", "released under the Apache 2.0 license",
+        "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0",
+    ),
+    "MIT": ("Released under the MIT License.", "The MIT License (MIT)", "released under the MIT licence", "SPDX-License-Identifier: MIT"),
+    "GPL-3.0": _gnu(_GPL, "GPL", "3", "program", "file"),
+    "GPL-2.0": _gnu(_GPL, "GPL", "2", "program", "file"),
+    "LGPL-3.0": (
+        *_gnu(_LGPL, "LGPL", "3", "library", "program"),
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU "
+        "General Public License, supplemented by the additional permissions listed below",
+    ),
+    "LGPL-2.1": _gnu(_LGPL, "LGPL", "2.1", "library", "program"),
+    "AGPL-3.0": _gnu(_AGPL, "AGPL", "3", "program", "file"),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "released under the ISC License", "SPDX-License-Identifier: ISC",
+    ),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -46,8 +84,11 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class _Notice:
     """The distinct shingles of a notice, and how to tell its copies apart."""
 
-    def __init__(self, text: str):
-        self.hashes, first, count = np.unique(shingles(_words(text)[0]), return_index=True, return_counts=True)
+    def __init__(self, name: str, text: str):
+        self.words = words = _words(text)[0]
+        self.name, self.shingle = name, SHORT_SHINGLE if len(words) < SHORT_WORDS else SHINGLE_WORDS
+        self.hashes, first, count = np.unique(shingles(words, self.shingle), return_index=True, return_counts=True)
+        self.decisive: list[np.ndarray] = []  # places in ``hashes`` that tell it from each similar notice
         size = len(self.hashes)
         self.order = np.argsort(np.argsort(first))  # as they follow each other in the notice
         self.repeated = count > 1
@@ -74,7 +115,7 @@ class _Notice:
                 part = which[begin:high]
                 held = np.bincount(part, minlength=len(self.hashes))
                 share = np.count_nonzero(held) / len(self.hashes)
-                if share < CONTAINED:
+                if share < CONTAINED or any(2 * np.count_nonzero(held[some]) < len(some) for some in self.decisive):
                     continue
                 start = high
                 while held[which[begin]] > 1 and not self.repeated[which[begin]]:  # a stray one before the copy
@@ -88,10 +129,19 @@ class _Notice:
                     yield first, last, share
 
 
+def _notices(wordings: Mapping[str, str | tuple[str, ...]]) -> list[_Notice]:
+    out = [_Notice(name, text) for name, texts in wordings.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    for one in out:
+        for other in out:
+            own = np.flatnonzero(~np.isin(one.hashes, shingles(other.words, one.shingle)))
+            if one.name != other.name and 0 < len(own) <= (1 - CONTAINED) * len(one.hashes):
+                one.decisive.append(own)
+    return out
+
+
 class _Finder:
-    def __init__(self, notices: Mapping[str, str]):
-        self.names = list(notices)
-        self.notices = [_Notice(text) for text in notices.values()]
+    def __init__(self, notices: list[_Notice]):
+        self.notices = notices
         self.by_step: dict[int, list[int]] = {}
         for i, one in enumerate(self.notices):
             if len(one.hashes):
@@ -124,7 +174,7 @@ class _Finder:
         return out
 
 
-def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_notices(docs: DataFrame, notices: Mapping[str, str | tuple[str, ...]] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per notice found: key, ``license``, ``start``, ``end`` (code points) and ``contained``.
 
     Words are runs of letters and digits, without regard to case.  A null or empty text has
@@ -132,7 +182,8 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, key: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _Finder(notices)
+        known = _notices(notices)
+        finders = {size: _Finder([one for one in known if one.shingle == size]) for size in (SHORT_SHINGLE, SHINGLE_WORDS)}
         for batch in batches:
             for part in slices(batch, chars=2_000_000):
                 texts = [one or "" for one in part.column("text").to_pylist()]
@@ -142,16 +193,27 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, key: str
                 if len(hashes):
                     raw = whole.encode("utf-8", "replace")
                     borders = np.cumsum([len(one.encode("utf-8", "replace")) + 1 for one in texts])
-                    size = min(SHINGLE_WORDS, len(hashes))
-                    found = shingles(hashes)
                     text_of = np.searchsorted(borders, starts, "right")
-                    inside = text_of[: len(found)] == text_of[size - 1 :]
-                    for notice, first, last, share in finder.find(found, np.where(inside, text_of[: len(found)], -1)):
-                        a, b = int(starts[first]), int(ends[last + size - 1])
+                    copies = []
+                    for size, finder in finders.items():
+                        size = min(size, len(hashes))
+                        found = shingles(hashes, size)
+                        inside = text_of[: len(found)] == text_of[size - 1 :]
+                        for notice, first, last, share in finder.find(found, np.where(inside, text_of[: len(found)], -1)):
+                            copies.append((finder.notices[notice].name, first, last + size - 1, share))
+                    # Several wordings of a licence can meet in one place: the longest counts.
+                    kept: list[tuple[str, int, int, float]] = []
+                    for copy in sorted(copies):
+                        if kept and kept[-1][0] == copy[0] and copy[1] <= kept[-1][2]:
+                            kept[-1] = max(kept[-1], copy, key=lambda c: (c[2] - c[1], c[3]))
+                        else:
+                            kept.append(copy)
+                    for name, first, last, share in kept:
+                        a, b = int(starts[first]), int(ends[last])
                         row = int(text_of[first])
                         begin = int(borders[row - 1]) if row else 0
                         start = len(raw[begin:a].decode())
-                        rows.append((row, finder.names[notice], start, start + len(raw[a:b].decode()), share))
+                        rows.append((row, name, start, start + len(raw[a:b].decode()), share))
                 rows = sorted(rows)
                 columns = [*zip(*rows)] or [[]] * 5
                 yield pa.RecordBatch.from_arrays(

@@ -117,7 +117,7 @@ def test_licences_word_for_word_and_changed(spark):
 
 
 def test_every_copy_of_a_licence_is_found(spark):
-    short, long = licenses.NOTICES["GPL-3.0"], licenses.NOTICES["MIT-text"]
+    short, long = "This work is licensed under the GNU General Public License, version 3", licenses.NOTICES["MIT-text"]
     texts = [short, short, *[f"{long} {' '.join(WORDS[:10])}"] * 50, f"{long}\n{long.replace('merge', 'join')} {short} {short}"]
     rows = licenses.find_notices(_docs(spark, texts).coalesce(1)).collect()
     found = sorted((r["doc_id"], r["license"], r["start"]) for r in rows if r["license"] in ("GPL-3.0", "MIT-text"))
@@ -129,6 +129,21 @@ def test_every_copy_of_a_licence_is_found(spark):
     ]
 
 
+def test_common_licences_in_several_wordings(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License " \
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        gnu.format("", 3): "GPL-3.0", gnu.format("", 2): "GPL-2.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1",
+        gnu.format("Affero ", 3): "AGPL-3.0", "Licensed under the MIT License": "MIT", "It is shared under the MIT License.": "MIT",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This text is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under the ISC License": "ISC",
+    }
+    rows = licenses.find_notices(_docs(spark, list(texts))).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == list(enumerate(texts.values()))
+
+
 def test_secrets_are_told_from_long_words(spark):
     rng = np.random.default_rng(9)
     # Made-up keys.
