@@ -1,7 +1,8 @@
 """The operators over a folder of tables: ``job(spark, data_dir) -> DataFrame``.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``labels.parquet`` (doc_id, quality, toxic) and ``embeddings.parquet`` (vec_id, embedding).
+``labels.parquet`` (doc_id, quality, toxic), ``embeddings.parquet`` (vec_id, embedding) and
+``pages.parquet`` (page_id, url, html).
 Tokenizer files lie in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from taxilens.llm import (
     byte_bpe,
     licenses,
+    main_text,
     near_copies,
     packing,
     personal_data,
     quality,
     sharding,
+    token_alignment,
     vector_links,
     vector_search,
 )
@@ -104,3 +107,14 @@ def personal_data_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as sequences of tokens, one row per piece with its ids."""
     return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens of two public vocabularies align, against the whole corpus."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.alignment_strength(spark, _table(spark, data_dir, "documents"), *files)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

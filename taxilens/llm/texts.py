@@ -19,7 +19,6 @@ SLICE_CHARS = 2_000_000
 _SEGMENT_BYTES = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_BASE = np.uint64(0x5851F42D4C957F2D)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,7 +42,6 @@ _CODES = _byte_codes()
 _EXACT_CODES = mix((np.arange(256) + 1).astype(np.uint64) * _GOLDEN)
 _IS_BLANK = np.arange(256) == 32
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_POWERS = np.cumprod(np.full(4096, _BASE, np.uint64))
 
 
 def lower_codes() -> np.ndarray:
@@ -51,8 +49,20 @@ def lower_codes() -> np.ndarray:
     return _CODES
 
 
-def _powers(longest: int) -> np.ndarray:
-    return _POWERS if longest <= len(_POWERS) else np.cumprod(np.full(longest, _BASE, np.uint64))
+def _new_weights(longest: int) -> np.ndarray:
+    """An odd multiplier for each place in a word.
+
+    They are unrelated: with the powers of one number, words made by repeated doubling and
+    swapping would have equal hashes.
+    """
+    return mix((np.arange(longest) + 257).astype(np.uint64) * _GOLDEN) | np.uint64(1)
+
+
+_WEIGHTS = _new_weights(4096)
+
+
+def _weights(longest: int) -> np.ndarray:
+    return _WEIGHTS if longest <= len(_WEIGHTS) else _new_weights(longest)
 
 
 def _segments(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,7 +93,7 @@ def runs(
         kept = np.flatnonzero(inside[1:-1])
         first = np.cumsum(size) - size
         place = np.arange(len(kept)) - np.repeat(first, size)
-        hashes.append(mix(np.add.reduceat(codes[part[kept]] * _powers(int(size.max()))[place], first)))
+        hashes.append(mix(np.add.reduceat(codes[part[kept]] * _weights(int(size.max()))[place], first)))
         starts.append(start + base)
         ends.append(end + base)
     if not hashes:
@@ -96,6 +106,11 @@ def words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
 
 
+def exact_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`words`, for encoded text and with capitals kept apart."""
+    return runs(np.frombuffer(data, np.uint8), _IS_SPACE, _EXACT_CODES)
+
+
 class RunEncoder:
     """Token ids of texts, for tokenizers that never join what a single space separates.
 

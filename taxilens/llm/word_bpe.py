@@ -24,7 +24,7 @@ _WORD_END = "</w>"
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-@\[-`{-~]*)").fullmatch
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The character that stands for each byte: printable ones for themselves, the rest from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = iter(range(256, 512))
@@ -45,8 +45,8 @@ class WordEncoder:
         left = np.array([vocabulary[a] for a, _ in merges])
         right = np.array([vocabulary[b] for _, b in merges])
         self._merger = PairMerger(left, right, np.arange(len(merges)), [vocabulary[a + b] for a, b in merges])
-        self._inside = np.array([vocabulary[c] for c in _byte_characters()], np.int32)
-        self._last = np.array([vocabulary[c + _WORD_END] for c in _byte_characters()], np.int32)
+        self._inside = np.array([vocabulary[c] for c in byte_characters()], np.int32)
+        self._last = np.array([vocabulary[c + _WORD_END] for c in byte_characters()], np.int32)
 
         self.encode = RunEncoder(self._learn, plain_words=True).encode
 
