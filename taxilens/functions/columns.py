@@ -131,3 +131,20 @@ def zone_label(borough: str = "borough", zone: str = "zone", service_zone: str =
         F.coalesce(F.col(zone), F.lit("")),
         F.coalesce(F.col(service_zone), F.lit("")),
     )
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds of the stored wall clock since 1970-01-01 00:00, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    whole = (F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)) * F.lit(HOUR_MICROS) + F.minute(ts).cast("bigint") * 60_000_000
+    return whole + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
+def hour_label(hours: Column | str) -> Column:
+    """The label of :func:`hour_key` for a number of hours since 1970-01-01 00:00."""
+    hours = F.col(hours) if isinstance(hours, str) else hours
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    return F.concat_ws("-", day.cast("string"), F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import cleaning
-from taxilens.plans import daily, hourly, monthly, quality
+from taxilens.plans import busy, daily, forecast, hourly, monthly, publish, quality, summaries
 from taxilens.plans.reports import REPORTS_BY_NAME, period_order
 from taxilens.session import work_folder
 from taxilens.sinks.csv import read_report_csv, write_report_csv
@@ -140,6 +140,10 @@ def monthly_tip_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, "monthly_tip_report_sql", monthly.monthly_tip_report_sql(_trips(spark, data_dir)))
 
 
+def tip_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.tip_figure_revisions(monthly.monthly_tip_sums(_trips(spark, data_dir)))
+
+
 def monthly_tip_report_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_tip_report_by_payment(_trips(spark, data_dir))
 
@@ -179,6 +183,14 @@ def hourly_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_zone_balance(_trips(spark, data_dir))
 
 
+def hourly_busy_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return busy.hourly_busy_taxis(_trips(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, forecast_start: str = "2022-02-22") -> DataFrame:
+    return forecast.zone_demand_forecast(_trips(spark, data_dir), forecast_start)
+
+
 def hourly_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_tip_stats(_trips(spark, data_dir))
 
@@ -263,6 +275,13 @@ def daily_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_zone_flows(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+def fare_quantiles_for_period(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Store the daily summaries, then answer the period from them."""
+    store = work_folder(spark, "fare_summaries", unique=True)
+    summaries.daily_fare_summaries(_trips(spark, data_dir)).write.parquet(store)
+    return summaries.fare_quantiles(spark.read.parquet(store), start, end)
+
+
 def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.approx_daily_fare_quantiles(_trips(spark, data_dir))
 
@@ -301,6 +320,15 @@ def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ publishing
 
 
+def publish_reports_for_period(
+    spark: SparkSession, data_dir: str, start: str = "2021-11-01", end: str = "2022-04-01"
+) -> DataFrame:
+    """Publish the four reports for another period and return what each covers."""
+    root = work_folder(spark, "period", unique=True)
+    publish.all_reports(spark, [trips_path(data_dir)], zones_path(data_dir), [root], start, end)
+    return publish.published_periods(spark, root)
+
+
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     from taxilens.plans import publish
 

@@ -53,6 +53,20 @@ def all_reports_sql() -> str:
     return "\nUNION ALL\n".join(parts) + "\n"
 
 
+def publish_reports_for_period_sql() -> str:
+    """Rows, first and last period of each report from November 2021 to March 2022."""
+    parts = []
+    for name in PUBLISHED_REPORTS:
+        report = reference_sql(name).strip().replace("2021-12-01", "2021-11-01").replace("2022-03-01", "2022-04-01")
+        period = {"h": "hour", "d": "day"}.get(name[0], "month")
+        order = f"CAST(split_part({period}, '-', 1) AS INT) * 100 + CAST(split_part({period}, '-', 2) AS INT)" if period == "month" else period
+        parts.append(
+            f"SELECT '{name}' AS report, count(*) AS row_count, arg_min({period}, {order}) AS first_period, "
+            f"arg_max({period}, {order}) AS last_period FROM ({report}) AS r"
+        )
+    return "\nUNION ALL\n".join(parts) + "\n"
+
+
 # A stream, once its input is exhausted, holds exactly its batch report's rows.
 STREAM_EQUIVALENTS = {
     "stream_ingest_trip_lines": "parse_trip_lines",
@@ -68,6 +82,7 @@ STREAM_EQUIVALENTS = {
 _COMPOSED = {
     "hourly_pickup_report": hourly_pickup_report_sql,
     "all_reports": all_reports_sql,
+    "publish_reports_for_period": publish_reports_for_period_sql,
     **{stream: (lambda batch=batch: _sql_file(batch)) for stream, batch in STREAM_EQUIVALENTS.items()},
 }
 

@@ -9,12 +9,12 @@ not by label text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens.functions.columns import month_key, tip_ratio
-from taxilens.operators.cleaning import drop_nan_rows, filter_pickup_period, prepare_tip_trips, present
+from taxilens.operators.cleaning import drop_nan_rows, filter_card_payments, filter_pickup_period, prepare_tip_trips, present
 from taxilens.operators.zones import attach_zone_columns
 from taxilens.schema import CARD_PAYMENT, PICKUP, TIP_MEASURES
 
@@ -47,6 +47,45 @@ def monthly_tip_report(trips: DataFrame, start=None, end=None, payment: int = CA
     return monthly_tip_stats(prepare_tip_trips(trips, start, end, payment))
 
 
+def monthly_tip_sums(trips: DataFrame, start=None, end=None) -> DataFrame:
+    """What each monthly file adds to the card report: ``source_file, year, month, ratio_sum, trips_number``.
+
+    Rows of different files can be added up, so the figures after any number of files follow
+    from these few rows without reading a trip again.
+    """
+    kept = drop_nan_rows(trips).where(present(trips, TIP_MEASURES))
+    kept = filter_card_payments(filter_pickup_period(kept, start, end))
+    rated = kept.select("source_file", F.year(PICKUP).alias("year"), F.month(PICKUP).alias("month"), tip_ratio().alias("ratio"))
+    return (
+        rated.where(F.col("ratio").isNotNull())
+        .groupBy("source_file", "year", "month")
+        .agg(F.sum("ratio").alias("ratio_sum"), F.count(F.lit(1)).alias("trips_number"))
+    )
+
+
+def tip_figure_revisions(sums: DataFrame) -> DataFrame:
+    """How each file changes the monthly tip figures, when files arrive in the order of their names.
+
+    ``sums`` comes from :func:`monthly_tip_sums`.  A month has a row for each file that brings
+    trips of it: its figures after that file and, unless it is the month's first, before.
+    """
+    arrivals = Window.partitionBy("year", "month").orderBy("source_file")
+    so_far = arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    figures = sums.select(
+        "source_file", "year", "month",
+        F.sum("trips_number").over(so_far).alias("trips_number"),
+        (F.sum("ratio_sum").over(so_far) / F.sum("trips_number").over(so_far)).alias("tip_percentage"),
+    )
+    return (
+        figures.withColumns({f"previous_{name}": F.lag(name).over(arrivals) for name in ("trips_number", "tip_percentage")})
+        .orderBy("source_file", "year", "month")
+        .select(
+            "source_file", F.concat_ws("-", "year", "month").alias("month"),
+            "trips_number", "tip_percentage", "previous_trips_number", "previous_tip_percentage",
+        )
+    )
+
+
 def monthly_tip_report_by_payment(trips: DataFrame, start=None, end=None) -> DataFrame:
     """The monthly report for every payment type; its type-1 rows equal the card report."""
     return monthly_tip_stats(prepare_tip_trips(trips, start, end, payment=None), by=["payment_type"])

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +159,35 @@ def all_reports_restart(spark: SparkSession, trip_paths: list[str], zones_path:
     return publish_reports(spark, trip_paths, zones_path, roots, only_missing=True, start=start, end=end)
 
 
+def import_trip_files(spark: SparkSession, trip_paths: list[str], zones_path: str, roots: list[str], start=None, end=None) -> DataFrame:
+    """The trips of monthly files as they are delivered, after publishing all four reports from them.
+
+    Files may differ in column order, in the case of column names and in number types, and may
+    use the public files' column names.  A missing column fails the import before anything is
+    published, naming the column and the file.
+    """
+    trips = scan_trips(spark, trip_paths)
+    all_reports(spark, trip_paths, zones_path, roots, start, end)
+    return trips
+
+
+def published_periods(spark: SparkSession, root: str) -> DataFrame:
+    """``report, row_count, first_period, last_period`` of the four reports published at ``root``.
+
+    Periods are the reports' own labels, ordered by date; an empty report has none.
+    """
+    parts = []
+    for report in REPORTS:
+        period = F.struct(*period_order(report), F.col(report.period_column).alias("label"))
+        parts.append(
+            read_published(spark, root, report.name).agg(
+                F.lit(report.name).alias("report"), F.count(F.lit(1)).alias("row_count"),
+                F.min(period)["label"].alias("first_period"), F.max(period)["label"].alias("last_period"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A published report read back with its declared schema."""
     return read_report_csv(spark, report_path(root, name), REPORTS_BY_NAME[name].schema)
