@@ -8,10 +8,13 @@ Only groups are asked for, so what is known about one set answers for the sets l
    indexed.  An index list names the sets that hold a shingle there, by size.
 3. Every set is compared with the set that leads most of its lists.  A set that links takes
    over the group of its leader.
-4. Sets of one group need no further comparison.  Lists are walked again for pairs of
-   different groups, in blocks of similar size; blocks whose sizes rule out a link are
-   skipped.  The number of lists two sets share bounds their overlap, and the pairs that can
-   still link are compared in full.
+4. Sets that share several lists with a leader form a family, such as the edited copies of one
+   text.  A large family isn't compared pair by pair, since its pairs grow with its square.
+   Its sets are written as differences from a common centre, and what two sets share follows
+   from the differences they share (:func:`_links_within_families`).
+5. Lists are walked again for pairs of different families and groups, in blocks of similar size;
+   blocks whose sizes rule out a link are skipped.  The number of lists two sets share bounds
+   their overlap, and the pairs that can still link are compared in full.
 """
 
 from __future__ import annotations
@@ -31,7 +34,11 @@ from taxilens.llm.texts import shingle_sets, slices
 #: So many of the most common shingles are put last.  Any number gives the same groups.
 COMMON_SHINGLES = 500_000
 #: A task counts shingles of about this many at a time.
-COUNTED_AT_ONCE = 3_000_000
+COUNTED_AT_ONCE = 1_000_000
+#: Families of so many sets are described by a centre.  Any number gives the same groups.
+LARGE_FAMILY = 16
+#: A centre is drawn from about so many sets of its family.  Any sets give the same groups.
+CENTRE_SETS = 400
 #: Bits of the filter that keeps texts without a candidate out of the comparison's shuffle.
 FILTER_BITS = 1 << 23
 
@@ -170,6 +177,112 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _families(spark: SparkSession, shared: DataFrame) -> DataFrame:
+    """``id, family, size`` of the sets in large families, from the lists that sets share with leaders."""
+    indexed = F.col("n") - F.floor((3 * F.col("n") + 3) / 4) + 1
+    close = shared.where((F.col("shared") >= 2) & (16 * F.col("shared") >= indexed))
+    found = saved(spark, components(spark, close.select(F.col("id").alias("a"), F.col("leader").alias("b"))), "families")
+    large = found.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") >= LARGE_FAMILY)
+    return saved(spark, found.join(large, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), "size"), "families")
+
+
+def _shingles_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` (with ``id``) and the sorted shingles of each."""
+    others = [name for name in members.columns if name != "id"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = [found.view(np.int64) for found in shingle_sets(part.column("text").to_pylist())]
+                yield part.select(["id", *others]).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    kinds = dict(members.dtypes)
+    texts = docs.where(F.col("id").isNotNull()).where(_involved(members.select(F.col("id").alias("a"), F.col("id").alias("b"))))
+    rows = members.join(texts, "id").select("id", *others, "text")
+    return rows.mapInArrow(run, ", ".join(f"{name} {kinds[name]}" for name in ["id", *others]) + ", shingles array<bigint>")
+
+
+def _with_each(members: DataFrame, of_family: DataFrame) -> DataFrame:
+    """Join one row a family to its members, in parts of some hundred members, so that no task gets a whole family."""
+    parts = F.ceil(F.col("size") / 500)
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    sizes = members.groupBy("family").agg(F.first(parts).alias("parts"))
+    copies = of_family.join(sizes, "family").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return dealt.join(copies, ["family", "part"]).drop("part")
+
+
+def _links_within_families(spark: SparkSession, docs: DataFrame, families: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links that join the groups of each large family as all its links would.
+
+    Let C be any set, and let a set A lack a- of its shingles and add a+ others.  With
+    w(A) = 4 a- + 3 a+, two sets link exactly if w(A) + w(B) <= |C| + 7 s, where s is the number
+    of differences they share.  So every set is compared with the one of smallest w first.
+    Sets of different groups then share a difference in any link, and mostly many.  Ordered
+    alike, additions first, two such sets meet among the first of their differences: mostly
+    among additions, which few sets of a family share.
+    """
+    drawn = families.where(F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / CENTRE_SETS)) == 0)
+    drawn = _shingles_of(docs, drawn.select("id", "family"))
+    # A set counts by a shingle that can't occur, so that one pass gives both the sets and their shingles.
+    counts = drawn.select("family", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "shingles")).alias("shingle"))
+    counts = saved(spark, counts.groupBy("family", "shingle").agg(F.count("*").alias("n")), "centres")
+    sets = counts.where("shingle IS NULL").select("family", F.col("n").alias("sets"))
+    most = counts.where("shingle IS NOT NULL").join(sets, "family").where("2 * n > sets")
+    centres = most.groupBy("family").agg(F.collect_list("shingle").alias("centre"))
+    centres = families.select("family").distinct().join(centres, "family", "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<bigint>")))
+
+    # Differences, additions first, each kind by hash; what a set lacks is written as its complement.
+    added, lacking = F.array_except("shingles", "centre"), F.array_except("centre", "shingles")
+    weight = 4 * F.size("lacking") + 3 * F.size("added")
+    members = saved(
+        spark,
+        _with_each(_shingles_of(docs, families), centres)
+        .select("id", "family", "size", F.size("centre").alias("c"), F.size("shingles").alias("n"), F.array_sort(added).alias("added"), F.array_sort(lacking).alias("lacking"))
+        .select("id", "family", "size", "c", "n", weight.alias("w"), F.concat("added", F.transform("lacking", F.bitwise_not)).alias("differences"))
+        .distinct(),
+        "differences",
+    )
+
+    def linked(w: str, differences: str) -> Column:
+        shared = F.size(F.array_intersect("differences", differences))
+        return F.col("w") + F.col(w) <= F.col("c") + 7 * shared
+
+    nearest = members.groupBy("family").agg(F.min_by(F.struct("id", "w", "differences"), F.struct("w", "id")).alias("nearest"))
+    to_nearest = _with_each(members, nearest).where(linked("nearest.w", "nearest.differences")).select(F.col("id").alias("a"), F.col("nearest.id").alias("b"))
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    first_links = saved(spark, known.union(to_nearest), "links")
+    groups = saved(spark, components(spark, first_links), "groups")
+
+    # The least w that a set of another group can have, and with it the least number of differences to share.
+    grouped = saved(
+        spark,
+        members.join(groups, members["id"] == groups["node"], "left").select(members["*"], F.coalesce("component", "id").alias("group")),
+        "grouped",
+    )
+    least = grouped.groupBy("family", "group").agg(F.min("w").alias("w"))
+    best = least.groupBy("family").agg(F.min(F.struct("w", "group")).alias("best"))
+    others = least.join(best, "family").where("group != best.group").groupBy("family", "best").agg(F.min("w").alias("next_w"))
+    needed = F.greatest(F.ceil((F.col("w") + F.when(F.col("group") == F.col("best.group"), F.col("next_w")).otherwise(F.col("best.w")) - F.col("c")) / 7), F.lit(1))
+    indexed = (
+        _with_each(grouped, others)
+        .withColumn("kept", F.size("differences") - needed + 1)
+        .where("kept > 0")
+        .select("family", "id", "group", "n", F.explode(F.slice("differences", F.lit(1), F.col("kept").cast("int"))).alias("difference"))
+    )
+    indexed = saved(spark, indexed, "index")
+    one, other = (indexed.select("family", "difference", *(F.col(name).alias(f"{name}_{side}") for name in ("id", "group", "n"))) for side in "ab")
+    met = (
+        one.join(other, ["family", "difference"])
+        .where("id_a < id_b AND group_a != group_b AND 3 * n_a <= 4 * n_b AND 3 * n_b <= 4 * n_a")
+        .select("id_a", "id_b")
+        .distinct()
+    )
+    left = grouped.select(F.col("id").alias("id_a"), "c", "w", "differences")
+    right = grouped.select(F.col("id").alias("id_b"), F.col("w").alias("w_b"), F.col("differences").alias("differences_b"))
+    rest = met.join(left, "id_a").join(right, "id_b").where(linked("w_b", "differences_b"))
+    return first_links.union(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+
+
 def _of_two_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose sets don't belong to one group yet."""
     of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
@@ -205,27 +318,45 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     )
 
     # Every set against the leader of most of its lists.
-    shared = lists.where("id != leader").groupBy("id", "leader").agg(F.count("*").alias("shared"))
+    shared = saved(spark, lists.where("id != leader").groupBy("id", "n", "leader").agg(F.count("*").alias("shared")), "shared")
     best = shared.groupBy("id").agg(F.max(F.struct("shared", "leader")).alias("best"))
     led = saved(spark, best.select(F.col("id").alias("a"), F.col("best.leader").alias("b")), "pairs")
     groups = saved(spark, components(spark, linked_pairs(docs, led)), "groups")
 
-    # Pairs of different groups, by lists and blocks of sizes within a factor of 4/3.
-    grouped = lists.join(groups, lists["id"] == groups["node"], "left").select(
-        "shingle", "id", "n", F.coalesce("component", "id").alias("group"), F.floor(F.log("n") / np.log(4 / 3)).alias("block")
+    families = _families(spark, shared)
+    if not families.isEmpty():
+        groups = saved(spark, components(spark, _links_within_families(spark, docs, families, groups)), "groups")
+
+    # Pairs of different groups and families, by lists and blocks of sizes within a factor of 4/3.
+    grouped = (
+        lists.join(groups, lists["id"] == groups["node"], "left")
+        .join(families.select("id", "family"), "id", "left")
+        .select("shingle", "id", "n", "family", F.coalesce("component", "id").alias("group"), F.floor(F.log("n") / np.log(4 / 3)).alias("block"))
     )
-    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    grouped = saved(spark, grouped.join(mixed.select("shingle"), "shingle"), "mixed")
-    one = grouped.select(
-        "shingle", F.explode(F.array("block", F.col("block") + 1)).alias("block"),
-        F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"),
+    by_family = grouped.groupBy("shingle", "family").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
+    mixed = (
+        by_family.groupBy("shingle")
+        .agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("families"), F.count_if(F.col("family").isNull()).alias("without"),
+            F.max(F.when(F.col("family").isNotNull(), F.struct("size", "family")))["family"].alias("main"),
+        )
+        .where("low != high AND (families > 1 OR without > 0)")
     )
-    other = grouped.select("shingle", "block", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("group_b"))
+    grouped = grouped.join(mixed.select("shingle", "main"), "shingle").withColumn("in_main", F.coalesce(F.col("family") == F.col("main"), F.lit(False)))
+    grouped = saved(spark, grouped, "mixed")
+    # Sets of a list's main family never meet each other: one side of a pair is always another set.
+    one = grouped.where("NOT in_main").select(
+        "shingle", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"),
+        *(F.col(name).alias(f"{name}_a") for name in ("id", "n", "group", "family")),
+    )
+    other = grouped.select("shingle", "block", "in_main", *(F.col(name).alias(f"{name}_b") for name in ("id", "n", "group", "family")))
     met = (
         one.join(other, ["shingle", "block"])
-        .where("group_a != group_b AND (n_a < n_b OR (n_a = n_b AND a < b)) AND 3 * n_b <= 4 * n_a")
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.count("*").alias("shared"))
+        .where("group_a != group_b AND NOT coalesce(family_a = family_b, false) AND (in_main OR id_a < id_b)")
+        .where("3 * n_b <= 4 * n_a AND 3 * n_a <= 4 * n_b")
+        .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+        .agg(F.count("*").alias("shared"), F.first(F.struct("n_a", "n_b")).alias("n"))
+        .select("a", "b", "shared", "n.*")
     )
 
     def beyond(n: str) -> Column:
@@ -256,7 +387,15 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest key stays."""
+    """The documents without near copies: of each group the one with the smallest key stays.
+
+    Documents without words have no copies and stay.  Of rows with the same key and text one
+    stays, as after a load that ran twice.  Rows without a key are dropped only as exact copies
+    of each other, since a group can't name them.
+    """
     groups = saved(spark, near_copy_groups(spark, docs, key, text), "groups")
     dropped = groups.where(f"`{key}` != component_id").select(key).distinct()
-    return docs.join(dropped, key, "left_anti")
+    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    kept = docs.join(dropped, key, "left_anti").select(*docs.columns)
+    again = kept.join(repeated, key, "left_semi").unionByName(kept.where(kept[key].isNull())).dropDuplicates([key, text])
+    return kept.where(kept[key].isNotNull()).join(repeated, key, "left_anti").unionByName(again)
