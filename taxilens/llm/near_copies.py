@@ -267,13 +267,19 @@ def _links_within_families(spark: SparkSession, docs: DataFrame, families: DataF
         _with_each(grouped, others)
         .withColumn("kept", F.size("differences") - needed + 1)
         .where("kept > 0")
-        .select("family", "id", "group", "n", F.explode(F.slice("differences", F.lit(1), F.col("kept").cast("int"))).alias("difference"))
+        .withColumn("all", F.size("differences"))
+        .select("family", "id", "group", "n", "w", "c", "all", F.posexplode(F.slice("differences", F.lit(1), F.col("kept").cast("int"))).alias("at", "difference"))
+        .withColumn("rest", F.col("all") - F.col("at"))
+        .drop("all", "at")
     )
     indexed = saved(spark, indexed, "index")
-    one, other = (indexed.select("family", "difference", *(F.col(name).alias(f"{name}_{side}") for name in ("id", "group", "n"))) for side in "ab")
+    carried = ("id", "group", "n", "w", "c", "rest")
+    one, other = (indexed.select("family", "difference", *(F.col(name).alias(f"{name}_{side}") for name in carried)) for side in "ab")
+    # The first difference that two sets share leaves room for all the others: lists are skipped by position.
     met = (
         one.join(other, ["family", "difference"])
         .where("id_a < id_b AND group_a != group_b AND 3 * n_a <= 4 * n_b AND 3 * n_b <= 4 * n_a")
+        .where("w_a + w_b <= c_a + 7 * least(rest_a, rest_b)")
         .select("id_a", "id_b")
         .distinct()
     )
