@@ -21,6 +21,7 @@ from taxilens.llm import (
     packing,
     personal_data,
     quality,
+    secrets,
     sharding,
     token_alignment,
     vector_links,
@@ -82,30 +83,48 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(_table(spark, data_dir, "documents"))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by a forest that learns from the documents' own unmistakable findings."""
+    return secrets.scan_secrets(spark, _table(spark, data_dir, "documents"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.find_notices(_table(spark, data_dir, "documents"))
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python a thousand at a time: whole documents can be long, and executors small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+# Stages of a corpus pipeline: each takes and returns documents (doc_id, text, lang, source, n_chars), but for the last.
+# A null or empty text passes every stage that has nothing to object to; an empty table stays empty.
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    model, _ = quality.fit_quality(spark, docs, _table(spark, data_dir, "labels"))
-    return quality.keep_good(spark, docs, model)
+    """Drop the documents that the quality classifier rejects; repeated rows share one fate."""
+    _in_small_batches(spark)
+    model, measured = quality.fit_quality(spark, docs, _table(spark, data_dir, "labels"), keep_rows=True)
+    return quality.keep_good(spark, measured, model)
 
 
 def near_copies_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and one of repeated rows; texts without words all stay."""
+    _in_small_batches(spark)
     return near_copies.keep_one_of_each(spark, docs)
 
 
 def personal_data_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind; every row stays, and a null text stays null."""
+    _in_small_batches(spark)
     redacted = personal_data.redact(docs, personal_data.fit_span_model(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as sequences of tokens, one row per piece with its ids."""
+    """The documents as sequences of tokens, one row per piece with its ids; a null or empty text is its end token."""
+    _in_small_batches(spark)
     return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from taxilens.session import work_folder
 
-#: At most this many labelled documents, chosen by a hash of their key, train the classifier.
+#: About this many labelled documents at most, chosen by a hash of their key, train the classifier.
 MAX_TRAINING_ROWS = 20_000
 #: A document is dropped when its probability of being good is below this.
 KEEP_FROM = 0.5
@@ -59,12 +59,13 @@ def measures(texts: pd.Series) -> pd.Series:
 
 @dataclass
 class QualityModel:
-    """The classifier's weights, the corpus average, and the path of the table of site averages."""
+    """The classifier's weights, the corpus average, the path of the table of sites, and the trust in host and corpus."""
 
     weights: list[float]
     average: float
     sites: str
-    columns: tuple[str, str]
+    host_weight: float
+    section_weight: float
 
 
 def _log_odds(p: Column) -> Column:
@@ -120,22 +121,25 @@ def fit_quality(
     text: str = "text",
     site: tuple[str, str] = ("source", "lang"),
     label: str = "quality",
+    keep_rows: bool = False,
 ) -> tuple[QualityModel, DataFrame]:
     """Fit on labelled rows; average over all documents.  Returns the model and every document's measures.
 
     ``site`` names the columns of host and section; null counts as a site of its own.  Labels
     that are null or belong to no document are ignored.  Without both good and bad labels
-    every document counts as good.
+    every document counts as good; an empty table gives no measures.  ``keep_rows`` stores the
+    documents beside their measures, for :func:`keep_good`.
     """
     folder = work_folder(spark, "quality", unique=True)
+    rows = [F.struct(*(docs[c] for c in docs.columns)).alias("row")] if keep_rows else []
     docs.select(
-        docs[key].alias("key"), _site(site[0]).alias("host"), _site(site[1]).alias("section"), measures(docs[text]).alias("found")
+        docs[key].alias("key"), _site(site[0]).alias("host"), _site(site[1]).alias("section"), measures(docs[text]).alias("found"), *rows
     ).write.parquet(f"{folder}/measures")
     found = spark.read.parquet(f"{folder}/measures")
     known = labels.select(labels[key].alias("key"), labels[label].cast("double").alias("y")).dropna()
-    sample = (
-        found.join(known, "key").select("key", "found", "y").orderBy(F.xxhash64("key"), "key").limit(MAX_TRAINING_ROWS).collect()
-    )
+    labelled = found.join(known, "key").select("key", "found", "y")
+    share = MAX_TRAINING_ROWS / max(labelled.count(), 1)
+    sample = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)).orderBy("key").collect()
     y = np.array([row["y"] > 0 for row in sample], float)
     if len(y) and 0 < y.mean() < 1:
         weights = _logistic(np.array([row["found"] for row in sample]), y)
@@ -148,23 +152,28 @@ def fit_quality(
     hosts = sections.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
     total = hosts.agg(F.sum("host_good").alias("good"), F.sum("host_n").alias("n")).first()
     average = float(np.clip(total["good"] / total["n"], 1e-6, 1 - 1e-6)) if total["n"] else 0.5
-    host_weight = F.lit(_prior_weight(hosts, "host_good", "host_n"))
-    section_weight = F.lit(_prior_weight(sections, "good", "n"))
-    host_mean = _shrunk(F.col("host_good"), F.col("host_n"), F.lit(average), host_weight)
-    site_mean = _shrunk(F.col("good"), F.col("n"), F.col("host_mean"), section_weight)
-    averages = sections.join(hosts.withColumn("host_mean", host_mean), "host").select(
-        "host", "section", F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), site_mean)).alias("site_quality")
-    )
-    averages.write.parquet(f"{folder}/sites")
-    return QualityModel(weights, average, f"{folder}/sites", site), found
+    weights_above = _prior_weight(hosts, "host_good", "host_n"), _prior_weight(sections, "good", "n")
+    sections.join(hosts, "host").write.parquet(f"{folder}/sites")
+    return QualityModel(weights, average, f"{folder}/sites", *weights_above), found
 
 
 def _score(rows: DataFrame, sites: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``site_quality``, ``quality`` and ``keep`` to rows with host, section and found."""
+    """Add ``site_quality``, ``quality`` and ``keep`` to rows with host, section and found.
+
+    A document's site is judged by its other documents, so that no document counts twice.
+    """
     evidence = _evidence(model.weights, F.col("found"))
-    site = F.coalesce("site_quality", F.lit(model.average))
-    odds = evidence + _log_odds(site) - _log_odds(F.lit(model.average))
-    scored = rows.join(sites, ["host", "section"], "left").withColumn("quality", 1 / (1 + F.exp(-odds)))
+    own = 1 / (1 + F.exp(-evidence))
+
+    def others(level: str, towards: Column, weight: float) -> Column:
+        good, n = F.greatest(F.col(f"{level}good") - own, F.lit(0.0)), F.col(f"{level}n") - 1
+        return F.coalesce(_shrunk(good, n, towards, F.lit(weight)), towards)
+
+    site = others("", others("host_", F.lit(model.average), model.host_weight), model.section_weight)
+    site = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), site))
+    scored = rows.join(sites, ["host", "section"], "left").withColumn("site_quality", site)
+    odds = evidence + _log_odds(F.col("site_quality")) - _log_odds(F.lit(model.average))
+    scored = scored.withColumn("quality", 1 / (1 + F.exp(-odds)))
     return scored.withColumn("keep", F.col("quality") >= KEEP_FROM)
 
 
@@ -174,9 +183,9 @@ def score_measures(spark: SparkSession, found: DataFrame, model: QualityModel, k
     return scored.select(F.col("key").alias(key), "site_quality", "quality", "keep")
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """The documents worth keeping, with their own columns only."""
-    host, section = model.columns
-    columns = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    rows = docs.select(columns, _site(host).alias("host"), _site(section).alias("section"), measures(docs[text]).alias("found"))
-    return _score(rows, spark.read.parquet(model.sites), model).where("keep").select("row.*")
+def keep_good(spark: SparkSession, measured: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents worth keeping, with their own columns only; repeated rows are judged alike.
+
+    ``measured`` comes from :func:`fit_quality` with ``keep_rows``, so no text is measured again.
+    """
+    return _score(measured, spark.read.parquet(model.sites), model).where("keep").select("row.*")

@@ -13,9 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.components import saved
+
 #: The forest learns from at most this many findings of each label, chosen by a hash.
 MAX_FINDINGS = 20_000
 TREES, DEPTH, SEED = 20, 6, 7
@@ -43,6 +45,13 @@ _SYLLABLES = (
     "ment que les eau eux aux elle ait our ais sch ein ich und der die che gen ung ber heit keit lich "
     "cion ado los que aci ara con mente dos esta"
 ).split()
+# Public formats of keys, by the marks their issuers give them, and digests of fixed lengths after an announcing word.
+_KEY_FORMATS = (
+    "AKIA[0-9A-Z]{16}", "ASIA[0-9A-Z]{16}", "gh[pousr]_[0-9A-Za-z]{36}", "glpat-[0-9A-Za-z_-]{20}", "xox[abprs]-[0-9A-Za-z-]{10,}",
+    "AIza[0-9A-Za-z_-]{35}", "sk_live_[0-9A-Za-z]{24,}", "npm_[0-9A-Za-z]{36}", "eyJ[0-9A-Za-z_-]{10,}[.]eyJ.*",
+)
+_RANDOM = "(?=[a-z]*[0-9])(?=[0-9]*[a-z])[0-9a-z]{16,}"
+_WORD = "([A-Z]?[a-z]+|[A-Z]+)"
 MEASURES = ("length", "changes", "digits", "upper", "variety", "covered", "announced", "assigned", "example_path")
 
 
@@ -105,6 +114,20 @@ def measured(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({f"m_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in columns.items()})
 
 
+def label_findings(candidates: DataFrame) -> DataFrame:
+    """Candidates with ``is_secret``: true or false where the finding itself leaves no doubt, else null.
+
+    Secrets are keys in a public format, and long mixtures of letters and digits that are
+    assigned to an announcing word.  Harmless are card numbers, and plain words unless they are
+    assigned, as in "password = sunshine".
+    """
+    assigned = F.col("before").rlike(f"(?i)({_ANNOUNCING})$") & F.col("between").rlike(_SIGN)
+    is_secret = F.upper("secret").rlike(f"^({'|'.join(_KEY_FORMATS).upper()})$") | (assigned & F.lower("secret").rlike(f"^{_RANDOM}$"))
+    is_word = F.col("secret").rlike(f"^{_WORD}([-_/+]{_WORD})*$") & ~F.col("between").rlike(_SIGN)
+    is_card = F.col("secret").rlike("^[0-9]{13,19}$") & F.expr("luhn_check(secret)")
+    return candidates.withColumn("is_secret", F.when(is_secret, True).when(is_word | is_card, False))
+
+
 def train_forest(findings: DataFrame) -> PipelineModel:
     """Fit on labelled findings: columns secret, before, between, path and is_secret.
 
@@ -133,3 +156,16 @@ def judge(candidates: DataFrame, forest: PipelineModel) -> DataFrame:
 def find_secrets(docs: DataFrame, forest: PipelineModel, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """The secrets of texts: their candidates that the forest takes for secrets."""
     return judge(find_candidates(docs, key, text, path), forest)
+
+
+def scan_secrets(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
+    """The secrets of texts, by a forest trained on those of their own findings that are beyond doubt.
+
+    One row per secret, as :func:`find_candidates` gives them, with its ``probability``.  Where
+    the texts lack certain secrets or certain false findings, nothing can be learnt: the certain
+    secrets are then the result, with probability 1.  An empty table has none.
+    """
+    findings = saved(spark, label_findings(find_candidates(docs, key, text, path)), "findings")
+    if findings.where("is_secret IS NOT NULL").select("is_secret").distinct().count() < 2:
+        return findings.where("is_secret").drop("is_secret").withColumn("probability", F.lit(1.0))
+    return judge(findings.drop("is_secret"), train_forest(findings))
