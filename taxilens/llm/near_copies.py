@@ -401,7 +401,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     """
     groups = saved(spark, near_copy_groups(spark, docs, key, text), "groups")
     dropped = groups.where(f"`{key}` != component_id").select(key).distinct()
-    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
     kept = docs.join(dropped, key, "left_anti").select(*docs.columns)
-    again = kept.join(repeated, key, "left_semi").unionByName(kept.where(kept[key].isNull())).dropDuplicates([key, text])
-    return kept.where(kept[key].isNotNull()).join(repeated, key, "left_anti").unionByName(again)
+    repeated = saved(spark, groups.groupBy(key).count().where("count > 1").select(key), "repeated")
+    if repeated.isEmpty():  # no key occurs twice, so no row needs a second look
+        return kept
+    of_repeated = kept[key].eqNullSafe(repeated[key])
+    again = kept.join(repeated, of_repeated, "left_semi").dropDuplicates([key, text])
+    return kept.join(repeated, of_repeated, "left_anti").unionByName(again)

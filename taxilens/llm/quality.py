@@ -66,6 +66,7 @@ class QualityModel:
     sites: str
     host_weight: float
     section_weight: float
+    columns: tuple[str, str] = ("source", "lang")
 
 
 def _log_odds(p: Column) -> Column:
@@ -121,19 +122,16 @@ def fit_quality(
     text: str = "text",
     site: tuple[str, str] = ("source", "lang"),
     label: str = "quality",
-    keep_rows: bool = False,
 ) -> tuple[QualityModel, DataFrame]:
     """Fit on labelled rows; average over all documents.  Returns the model and every document's measures.
 
     ``site`` names the columns of host and section; null counts as a site of its own.  Labels
     that are null or belong to no document are ignored.  Without both good and bad labels
-    every document counts as good; an empty table gives no measures.  ``keep_rows`` stores the
-    documents beside their measures, for :func:`keep_good`.
+    every document counts as good; an empty table gives no measures.
     """
     folder = work_folder(spark, "quality", unique=True)
-    rows = [F.struct(*(docs[c] for c in docs.columns)).alias("row")] if keep_rows else []
     docs.select(
-        docs[key].alias("key"), _site(site[0]).alias("host"), _site(site[1]).alias("section"), measures(docs[text]).alias("found"), *rows
+        docs[key].alias("key"), _site(site[0]).alias("host"), _site(site[1]).alias("section"), measures(docs[text]).alias("found")
     ).write.parquet(f"{folder}/measures")
     found = spark.read.parquet(f"{folder}/measures")
     known = labels.select(labels[key].alias("key"), labels[label].cast("double").alias("y")).dropna()
@@ -154,7 +152,7 @@ def fit_quality(
     average = float(np.clip(total["good"] / total["n"], 1e-6, 1 - 1e-6)) if total["n"] else 0.5
     weights_above = _prior_weight(hosts, "host_good", "host_n"), _prior_weight(sections, "good", "n")
     sections.join(hosts, "host").write.parquet(f"{folder}/sites")
-    return QualityModel(weights, average, f"{folder}/sites", *weights_above), found
+    return QualityModel(weights, average, f"{folder}/sites", *weights_above, site), found
 
 
 def _score(rows: DataFrame, sites: DataFrame, model: QualityModel) -> DataFrame:
@@ -183,9 +181,13 @@ def score_measures(spark: SparkSession, found: DataFrame, model: QualityModel, k
     return scored.select(F.col("key").alias(key), "site_quality", "quality", "keep")
 
 
-def keep_good(spark: SparkSession, measured: DataFrame, model: QualityModel) -> DataFrame:
+def keep_good(spark: SparkSession, docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """The documents worth keeping, with their own columns only; repeated rows are judged alike.
 
-    ``measured`` comes from :func:`fit_quality` with ``keep_rows``, so no text is measured again.
+    ``docs`` are those that the model was fitted on.  Texts are measured once more: a join with
+    the stored measures would shuffle every text.
     """
-    return _score(measured, spark.read.parquet(model.sites), model).where("keep").select("row.*")
+    host, section = model.columns
+    columns = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    rows = docs.select(columns, _site(host).alias("host"), _site(section).alias("section"), measures(docs[text]).alias("found"))
+    return _score(rows, spark.read.parquet(model.sites), model).where("keep").select("row.*")

@@ -105,8 +105,7 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     kept = {r["doc_id"]: r["keep"] for r in quality.score_measures(spark, found, model).collect()}
     held_out = range(1, 80, 2)
     assert len(kept) == 81 and all(kept[i] == (i < 60) for i in held_out)
-    model, measured = quality.fit_quality(spark, docs, labels, keep_rows=True)
-    good = quality.keep_good(spark, measured, model)
+    good = quality.keep_good(spark, docs, model)
     assert good.columns == docs.columns
     assert {r["doc_id"] for r in good.collect()} == {key for key, keep in kept.items() if keep}
 
