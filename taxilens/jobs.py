@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import cleaning
-from taxilens.plans import busy, daily, forecast, hourly, monthly, publish, quality, summaries
+from taxilens.plans import busy, daily, forecast, hourly, monthly, publish, quality, summaries, zone_groups
 from taxilens.plans.reports import REPORTS_BY_NAME, period_order
 from taxilens.session import work_folder
 from taxilens.sinks.csv import read_report_csv, write_report_csv
@@ -191,6 +191,10 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str, forecast_start: str
     return forecast.zone_demand_forecast(_trips(spark, data_dir), forecast_start)
 
 
+def zone_profile_groups(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
+    return zone_groups.zone_profile_groups(_trips(spark, data_dir), groups)
+
+
 def hourly_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_tip_stats(_trips(spark, data_dir))
 
