@@ -5,16 +5,19 @@ international phone numbers.  Looser forms (a phone number without its country,
 with "(at)", a shorter card, IPv6) are only candidates.  Three labelers vote on every
 candidate: the pattern it matched, a gazetteer of endings and prefixes, and the words
 before it.  Expectation-maximisation estimates from the votes of the whole corpus how
-reliable each labeler is; the resulting probabilities train the classifier that decides
-which loose candidates are spans too.  Base spans always stay.
+reliable each labeler is; the resulting probabilities train a classifier on the votes and on
+what no labeler looks at: the span's length, its neighbouring characters and the digits around
+it.  The classifier decides which loose candidates are spans too.  Base spans always stay.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -99,12 +102,15 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
     for kind, mark, pattern in _LOOSE_FORMS:
         if mark in text and (kind == 0 or _DIGIT(text)):
             found.extend((kind, *m.span(), LOOSE) for m in pattern.finditer(text))
-    kept, taken = [], strict
+    # How far the strict spans up to each one reach: enough to see whether one of them overlaps.
+    starts, reach = [start for start, _ in strict], [*accumulate((end for _, end in strict), max)]
+    kept, loose_end = [], 0
     for one in sorted(found, key=lambda c: c[1]):
         if one[3] == LOOSE:
-            if any(start < one[2] and one[1] < end for start, end in taken):
+            before = bisect_left(starts, one[2])
+            if one[1] < loose_end or (before and one[1] < reach[before - 1]):
                 continue
-            taken = [*taken, one[1:3]]
+            loose_end = one[2]
         kept.append(one)
     return sorted(kept)
 
@@ -127,24 +133,55 @@ def votes(text: str, kind: int, start: int, end: int, form: int) -> tuple[int, i
     return kind, (1, 0, -1)[form], _gazetteer(kind, text[start:end]), context
 
 
+def _beside(character: str) -> int:
+    return 0 if not character or character.isspace() else 2 if character.isalnum() else 1
+
+
+def traits(text: str, start: int, end: int) -> tuple[int, int, int, int]:
+    """What stands before and after a span (0 space, 1 sign, 2 letter), its length in eights, and whether digits surround it."""
+    before, after = text[max(0, start - 12) : start], text[end : end + 12]
+    return _beside(before[-1:]), _beside(after[:1]), min(3, (end - start) // 8), int(len(_digits(before + after)) >= 6)
+
+
+#: Values that each column of a pattern (kind, three votes, four traits) can take.
+_VALUES = ((0, 1, 2, 3), (-1, 1), (-1, 1), (-1, 1), (1, 2), (1, 2), (1, 2, 3), (1,))
+
+
+def _inputs(patterns: np.ndarray) -> np.ndarray:
+    return np.column_stack([patterns[:, k] == value for k, values in enumerate(_VALUES) for value in values]).astype(float)
+
+
 @dataclass
 class SpanModel:
-    """``score[votes]``: the probability that a candidate with these votes is personal data."""
+    """A logistic classifier of spans by their votes and traits; without weights it accepts none."""
 
-    score: dict[tuple[int, int, int, int], float] = field(default_factory=dict)
+    weights: np.ndarray | None = None
     reliability: np.ndarray | None = None
+    known: dict[tuple[int, ...], float] = field(default_factory=dict)  # scores of the patterns met so far
+
+    def score(self, pattern: tuple[int, ...]) -> float:
+        """The probability that a candidate with this pattern is personal data."""
+        if self.weights is None:
+            return 0.0
+        if pattern not in self.known:
+            self.known[pattern] = float(_probability(_inputs(np.array([pattern])) @ self.weights)[0])
+        return self.known[pattern]
 
     def spans(self, text: str | None) -> list[tuple[int, int, int, bool, float]]:
         """(kind, start, end, base, score) of the spans of a text, by kind and start."""
         out = []
         for kind, start, end, form in candidates(text or ""):
             if form != REJECTED:
-                score = self.score.get(votes(text, kind, start, end, form), 0.0)
+                score = self.score(votes(text, kind, start, end, form) + traits(text, start, end))
                 if form == STRICT or score >= ACCEPT:
                     out.append((kind, start, end, form == STRICT, score))
         return out
 
 
+def _probability(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 def _estimate(patterns: np.ndarray, counts: np.ndarray, steps: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Probability of personal data for each vote pattern, and P(vote | class) of each labeler, by EM."""
     given = patterns[:, 1:] + 1
@@ -163,45 +200,47 @@ def _estimate(patterns: np.ndarray, counts: np.ndarray, steps: int = 50) -> tupl
 
 
 def _train(patterns: np.ndarray, counts: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Scores of a logistic span classifier on kind and votes, fitted to the estimated truth."""
-    x = np.column_stack([np.eye(len(KINDS))[patterns[:, 0]], *(patterns[:, k] == v for k in (1, 2, 3) for v in (-1, 1))])
+    """Weights of a logistic span classifier, fitted to the estimated truth."""
+    x = _inputs(patterns)
     weights = np.zeros(x.shape[1])
     share = counts / counts.sum()
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        p = _probability(x @ weights)
         slope = x.T @ (share * (truth - p)) - 1e-3 * weights
         curve = (x * (share * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(x.shape[1])
         weights += np.linalg.solve(curve, slope)
-    return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return weights
 
 
 def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
     """Estimate labelers and classifier from every candidate of the corpus.
 
-    Only the counts of the distinct vote patterns reach the driver: 108 rows at most.
-    Without candidates the model has no scores and adds no spans.
+    Only the counts of the distinct patterns of votes and traits reach the driver: 7,776 rows
+    at most.  Without candidates the model adds no spans.
     """
+    names = ["kind", "pattern", "gazetteer", "context", "before", "after", "length", "digits"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for one in batch.column(0).to_pylist():
                 if one:
-                    counts.update(votes(one, *candidate) for candidate in candidates(one))
-        columns = [*zip(*counts)] or [[]] * 4
+                    counts.update(votes(one, *found) + traits(one, *found[1:3]) for found in candidates(one))
+        columns = [*zip(*counts)] or [[]] * len(names)
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(c, pa.int32()) for c in columns), pa.array(list(counts.values()), pa.int64())],
-            ["kind", "pattern", "gazetteer", "context", "n"],
+            [*names, "n"],
         )
 
-    found = docs.select(text).mapInArrow(run, "kind int, pattern int, gazetteer int, context int, n bigint")
-    rows = found.groupBy("kind", "pattern", "gazetteer", "context").agg(F.sum("n").alias("n")).collect()
+    found = docs.select(text).mapInArrow(run, ", ".join(f"{name} int" for name in names) + ", n bigint")
+    rows = sorted(map(tuple, found.groupBy(names).agg(F.sum("n")).collect()))
     if not rows:
         return SpanModel()
-    patterns = np.array([tuple(row)[:4] for row in sorted(rows)])
-    counts = np.array([row["n"] for row in sorted(rows)], float)
-    truth, reliability = _estimate(patterns, counts)
-    return SpanModel(dict(zip(map(tuple, patterns.tolist()), _train(patterns, counts, truth).tolist())), reliability)
+    patterns, counts = np.array([row[:-1] for row in rows]), np.array([row[-1] for row in rows], float)
+    voted, which = np.unique(patterns[:, :4], axis=0, return_inverse=True)
+    which = which.ravel()
+    truth, reliability = _estimate(voted, np.bincount(which, counts))
+    return SpanModel(_train(patterns, counts, truth[which]), reliability)
 
 
 def find_spans(docs: DataFrame, model: SpanModel, key: str = "doc_id", text: str = "text") -> DataFrame:
