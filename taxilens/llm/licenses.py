@@ -62,10 +62,24 @@ NOTICES: dict[str, str | tuple[str, ...]] = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies",
         "released under the ISC License", "SPDX-License-Identifier: ISC",
     ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    **{
+        f"CC-{short}-4.0": (
+            f"Licensed under CC {short} 4.0.", f"SPDX-License-Identifier: CC-{short}-4.0",
+            f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+        )
+        for short, long in {
+            "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
+    "CC0-1.0": ("SPDX-License-Identifier: CC0-1.0", "CC0 1.0 Universal"),
+    "MIT-0": ("SPDX-License-Identifier: MIT-0", "MIT No Attribution"),
+    "BSD-2-Clause": "SPDX-License-Identifier: BSD-2-Clause",
+    "BSD-3-Clause": "SPDX-License-Identifier: BSD-3-Clause",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0",
+    ),
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -139,6 +153,18 @@ def _notices(wordings: Mapping[str, str | tuple[str, ...]]) -> list[_Notice]:
     return out
 
 
+def _outermost(copies: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Copies without those that lie within a longer notice of another licence that fits as well."""
+    out, around = [], []
+    for copy in sorted(copies, key=lambda c: (c[1], -c[2])):
+        name, first, last, share = copy
+        around = [one for one in around if one[2] >= first]
+        if not any(one[0] != name and one[2] >= last and one[2] - one[1] > last - first and one[3] >= share for one in around):
+            out.append(copy)
+        around.append(copy)
+    return out
+
+
 class _Finder:
     def __init__(self, notices: list[_Notice]):
         self.notices = notices
@@ -208,7 +234,7 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str | tuple[str, ...]] =
                             kept[-1] = max(kept[-1], copy, key=lambda c: (c[2] - c[1], c[3]))
                         else:
                             kept.append(copy)
-                    for name, first, last, share in kept:
+                    for name, first, last, share in _outermost(kept):
                         a, b = int(starts[first]), int(ends[last])
                         row = int(text_of[first])
                         begin = int(borders[row - 1]) if row else 0

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -95,6 +97,60 @@ def test_personal_data(spark):
     assert hidden[0] is None and hidden[2] == "mail [EMAIL] or [PHONE] now"
 
 
+def _base_spans(text):
+    """Strict spans by the plain patterns, without anything that saves time."""
+
+    def luhn(digits):
+        doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found, digits: all(int(part) <= 255 for part in found.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda found, digits: 16 <= len(digits) <= 19 and luhn(digits)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found, digits: 8 <= len(digits) <= 15),
+    }
+    return [
+        f"{kind}:{m.start()}:{m.end()}"
+        for kind, (pattern, fits) in kinds.items()
+        for m in re.finditer(pattern, text)
+        if fits(m[0], re.sub("[^0-9]", "", m[0]))
+    ]
+
+
+def test_base_spans_equal_brute_force(spark):
+    rng = np.random.default_rng(6)
+    # Made-up contacts, whole and broken.
+    parts = ["a.b@c.example", "@", "x@y", "10.0.0.1", "1.2.3.400", ".7", "4111 1111 1111 1111", "4111-1111", "+1 (375) 555-4393", "+", " ", " ", "é", "at", "12", "-"]
+    texts = ["".join(rng.choice(parts, int(rng.integers(1, 12)))) for _ in range(1500)]
+    docs = _docs(spark, texts)
+    rows = personal_data.span_digest(personal_data.find_spans(docs, personal_data.fit_span_model(docs))).collect()
+    for row in rows:
+        base = _base_spans(texts[row["doc_id"]])
+        assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest(), texts[row["doc_id"]]
+        assert set(base) <= set(row["spans"].split(","))
+
+
+def test_loose_spans_are_judged_by_their_surroundings(spark):
+    # Made-up numbers and addresses.
+    known = [f"call me: phone +1 212 555 {n} or mail p{n}@example.com" for n in range(1000, 1200)]
+    wrong = [f"see invoice 300.400.{n}.1 and order 111 111 1111" for n in range(200)]
+    texts = [*known, *wrong, "phone (212) 555-0187 today", "write to jo (at) example (dot) org"]
+    docs = _docs(spark, texts)
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_spans(docs, personal_data.fit_span_model(docs)).collect()}
+    assert [texts[i][s["start"] : s["end"]] for i in (400, 401) for s in found[i]] == ["(212) 555-0187", "jo (at) example (dot) org"]
+    assert not any(s["base"] for i in (400, 401) for s in found[i])
+    assert not any(found[i] for i in range(200, 400))
+
+
+def test_long_texts_full_of_contacts_take_seconds():
+    # Made-up contacts, 1 MB of them.
+    text = "a@b.example (212) 555-0187 10.0.0.1 x (at) y.org\n" * 20_000
+    began = time.process_time()
+    assert len(personal_data.candidates(text)) == 80_000
+    assert time.process_time() - began < 10
+
+
 def test_quality_rejects_junk_and_keeps_prose(spark):
     rng = np.random.default_rng(5)
     prose = [" ".join(rng.choice(WORDS, 50)) + "." for _ in range(60)]
@@ -141,6 +197,11 @@ def test_common_licences_in_several_wordings(spark):
         "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
         "This text is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
         "Licensed under the ISC License": "ISC",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "SPDX-License-Identifier: MIT-0": "MIT-0", "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
     }
     rows = licenses.find_notices(_docs(spark, list(texts))).collect()
     assert sorted((r["doc_id"], r["license"]) for r in rows) == list(enumerate(texts.values()))
