@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from taxilens.llm import byte_bpe, licenses, near_copies, packing, personal_data, quality, secrets, sharding
@@ -250,3 +251,16 @@ def test_shards_fit_their_limit(spark):
     same = spark.createDataFrame([(1, "z" * 90)] * 100, "doc_id bigint, text string")
     assert sharding.assign_shards(same, limit=2000).groupBy("shard").agg({"bytes": "sum"}).toPandas().iloc[:, 1].max() <= 2000
     assert sharding.assign_shards(docs.limit(0)).count() == 0
+
+
+def test_shards_count_arrays_and_part_a_hot_key(spark, scratch):
+    vectors = spark.createDataFrame([(i, [0.5] * 64, ["é"]) for i in range(40)], "doc_id bigint, vector array<double>, names array<string>")
+    assert {r["bytes"] for r in sharding.assign_shards(vectors, limit=4000).where("doc_id >= 10").collect()} == {64 * 8 + 6 + 2}
+    hot = spark.createDataFrame([(None if i % 3 else i, "z" * (i % 50)) for i in range(3000)], "doc_id bigint, text string")
+    rows = sharding.assign_shards(hot, limit=1000).toPandas()
+    held = rows.groupby("shard")["bytes"].sum()
+    assert len(rows) == 3000 and held.max() <= 1000 and (rows["shard_bytes"] == rows["shard"].map(held)).all()
+    docs = _docs(spark, ["x" * 90] * 50).withColumnRenamed("lang", "Shard").withColumn("doc_id", F.expr("nullif(doc_id, 7)"))
+    sharding.write_shards(docs, f"{scratch}/shards", limit=1000)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert written.columns == [*docs.columns, "shard_"] and sorted(map(str, written.drop("shard_").collect())) == sorted(map(str, docs.collect()))
