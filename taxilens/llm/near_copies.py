@@ -23,7 +23,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,23 +134,17 @@ def _indexed(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, f"digest binary, id {dict(docs.dtypes)['id']}, n bigint, shingles array<bigint>")
 
 
-def _involved(pairs: DataFrame) -> Column:
-    """A filter for documents that may occur in ``pairs``: a fixed number of bits, set by hashes of ids."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bit.alias("bit"))
-    words = ids.groupBy((F.col("bit") / 32).cast("int").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(bit % 32 AS INT)))").alias("bits")
-    )
-    table = np.zeros(FILTER_BITS // 32, np.int64)
-    for row in words.collect():  # one row for each word of the filter at most
-        table[row["word"]] = row["bits"]
-
-    @F.pandas_udf("boolean")
-    def may_occur(bits: pd.Series) -> pd.Series:
-        values = bits.to_numpy(np.int64)
-        return pd.Series((table[values // 32] >> (values % 32)) & 1 == 1)
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id may occur in ``ids``: a filter of a fixed number of bits, set by hashes of ids.
 
-    return may_occur(bit)
+    The bits are looked up by a join, so that a task that goes on to read the texts needs one Python process only.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    place, mask = F.floor(bit / 64).alias("place"), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(id), {FILTER_BITS}) % 64 AS INT))").alias("mask")
+    words = ids.select(place, mask).groupBy("place").agg(F.bit_or("mask").alias("bits"))
+    placed = docs.where(F.col("id").isNotNull()).select("*", place, mask)
+    may_occur = (placed["place"] == words["place"]) & (placed["mask"].bitwiseAND(words["bits"]) != 0)
+    return placed.join(F.broadcast(words), may_occur, "left_semi").drop("place", "mask")
 
 
 def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -167,7 +160,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep = [_linked(a, distinct[b]) for a, b in zip(left, right)]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.where(F.col("id").isNotNull()).where(_involved(pairs))
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     rows = (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -197,8 +190,7 @@ def _shingles_of(docs: DataFrame, members: DataFrame) -> DataFrame:
                 yield part.select(["id", *others]).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
     kinds = dict(members.dtypes)
-    texts = docs.where(F.col("id").isNotNull()).where(_involved(members.select(F.col("id").alias("a"), F.col("id").alias("b"))))
-    rows = members.join(texts, "id").select("id", *others, "text")
+    rows = members.join(_texts_of(docs, members.select("id")), "id").select("id", *others, "text")
     return rows.mapInArrow(run, ", ".join(f"{name} {kinds[name]}" for name in ["id", *others]) + ", shingles array<bigint>")
 
 

@@ -206,7 +206,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", chars: int = SLICE_CHARS
     """A batch in runs of rows whose texts hold about ``chars`` bytes together."""
     if not batch.num_rows:
         return
-    sizes = np.nan_to_num(np.asarray(pc.binary_length(batch.column(column)).to_pandas(), float))
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = np.cumsum(sizes) // chars
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):

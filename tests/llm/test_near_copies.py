@@ -71,3 +71,13 @@ def test_one_row_of_each_group_stays(spark):
         [(1, text), (3, None), (4, ""), (None, text), (5, "short")], key=str
     )
     assert near_copies.keep_one_of_each(spark, docs.limit(0)).count() == 0
+
+
+def test_texts_are_compared_in_one_python_process_a_task(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "other words"), (None, text)], "id bigint, text string")
+    pairs = spark.createDataFrame([(2, 1), (3, 1)], "a bigint, b bigint")
+    linked = near_copies.linked_pairs(docs, pairs)
+    assert [tuple(row) for row in linked.collect()] == [(2, 1)]
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
