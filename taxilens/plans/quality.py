@@ -27,6 +27,7 @@ from taxilens.functions.columns import (
 )
 from taxilens.operators.cleaning import blank_row, nan_row, quarantined_rows, tag_quarantine
 from taxilens.schema import PICKUP
+from taxilens.sinks.partitions import write_partitions
 
 AMOUNT_COLUMNS = ["payment_type", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
 
@@ -153,7 +154,7 @@ def split_quarantine(trips: DataFrame, out_path: str, start=None, end=None) -> t
     tagged = tag_quarantine(trips, start, end).withColumn(
         "status", F.when(F.size("reasons") > 0, F.lit(QUARANTINE)).otherwise(F.lit(CLEAN))
     )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    write_partitions(tagged, out_path, ["status"])
     return f"{out_path}/status={CLEAN}", f"{out_path}/status={QUARANTINE}"
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens.schema import LINE_FIELDS
+from taxilens.sinks.partitions import write_partitions
 
 NULL_TEXT = "null"
 FIELD_COUNT = len(LINE_FIELDS)
@@ -218,7 +219,7 @@ def ingest_trip_lines(lines: DataFrame, path: str) -> DataFrame:
     Both tables are partitions of ``path`` (``status=parsed`` and ``status=rejected``),
     written by one job, so every input line lands in exactly one of them.
     """
-    split_for_writing(classify_trip_lines(lines)).write.mode("overwrite").partitionBy("status").parquet(path)
+    write_partitions(split_for_writing(classify_trip_lines(lines)), path, ["status"])
     return read_parsed(lines.sparkSession, path)
 
 
