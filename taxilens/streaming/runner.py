@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxilens.schema import TRIP_SCHEMA
+from taxilens.sinks.partitions import write_partitions
 
 
 def table_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
@@ -60,13 +61,8 @@ def overwrite_table(path: str, finish: Callable[[DataFrame], DataFrame] | None =
 
 def append_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
     """Write one batch's rows idempotently: its ``batch_id`` partition is replaced."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *(partition_by or []))
-        .parquet(path)
-    )
+    columns = ["batch_id", *(partition_by or [])]
+    write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), path, columns, partitionOverwriteMode="dynamic")
 
 
 def start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append", once: bool = True) -> StreamingQuery:

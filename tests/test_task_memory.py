@@ -8,6 +8,8 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from taxilens.plans import quality
 from taxilens.sinks import partitions
+from taxilens.streaming import reports as streams
+from taxilens.streaming.runner import run_to_end, trip_stream
 from tests.trips import at, trip, trips_df
 
 
@@ -37,6 +39,13 @@ def test_rows_are_split_without_sorting_them(spark, scratch, open_files):
     assert spark.conf.get(SETTING) == before
 
 
+def test_arriving_rows_are_split_without_sorting_them(spark, scratch, open_files):
+    trips_df(spark, [trip(), trip(fare_amount=None)]).coalesce(1).write.format("parquet").save(f"{scratch}/in")
+    run_to_end(streams.quarantine_trips(trip_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/progress"))
+    assert sorted(row["status"] for row in spark.read.parquet(f"{scratch}/out").collect()) == ["clean", "quarantine"]
+    assert open_files == [partitions.OPEN_FILES]
+
+
 def test_more_partitions_than_open_files(spark, scratch):
     rows = spark.range(1000).select("id", (F.col("id") % 30).alias("part"))
     partitions.write_partitions(rows.coalesce(1), f"{scratch}/p", ["part"])
