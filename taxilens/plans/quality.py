@@ -29,6 +29,9 @@ from taxilens.operators.cleaning import blank_row, nan_row, quarantined_rows, ta
 from taxilens.schema import PICKUP
 from taxilens.sinks.partitions import write_partitions
 
+#: A task compares about so many whole rows.  Any number gives the same result.
+ROWS_A_TASK = 500_000
+
 AMOUNT_COLUMNS = ["payment_type", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
 
 
@@ -76,9 +79,16 @@ def trip_quality_summary(trips: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
-    """Each distinct row that occurs at least twice, with its number of copies."""
+    """Each distinct row that occurs at least twice, with its number of copies.
+
+    Most rows occur once, so counting before the shuffle would only hold whole file parts in
+    memory.  Rows are dealt by their digest first, to more tasks for more rows, and counted
+    where equal ones meet.
+    """
     columns = list(trips.columns)
-    counted = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, -(-trips.count() // ROWS_A_TASK))
+    dealt = trips.select("*", row_digest(trips)[0]).repartition(tasks, "digest_a")
+    counted = dealt.groupBy("digest_a", *columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2).select(*columns, "copies")
 
 

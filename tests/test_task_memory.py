@@ -29,6 +29,22 @@ def open_files(monkeypatch):
     return seen
 
 
+def test_rows_are_counted_after_they_are_dealt(spark):
+    repeated = quality.duplicate_trip_rows(trips_df(spark, [trip(), trip(), trip(vendor_id=2)]))
+    plan = repeated._jdf.queryExecution().executedPlan().toString()
+    counted, read = plan.split("Exchange", 1)
+    assert "HashAggregate" in counted and "HashAggregate" not in read
+    assert [(row["vendor_id"], row["copies"]) for row in repeated.collect()] == [(1, 2)]
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_A_TASK", 2)
+    rows = [trip(vendor_id=i % 50) for i in range(60)]
+    repeated = quality.duplicate_trip_rows(trips_df(spark, rows))
+    assert "REPARTITION_BY_NUM" in (plan := repeated._jdf.queryExecution().executedPlan().toString()) and ", 30)" in plan
+    assert sorted((row["vendor_id"], row["copies"]) for row in repeated.collect()) == [(i, 2) for i in range(10)]
+
+
 def test_rows_are_split_without_sorting_them(spark, scratch, open_files):
     before = spark.conf.get(SETTING)
     trips = trips_df(spark, [trip(), trip(fare_amount=None), trip(tpep_pickup_datetime=at("2020-01-01"))])
