@@ -6,8 +6,8 @@ Only groups are asked for, so what is known about one set answers for the sets l
 2. All sets order their shingles alike: by hash, the corpus's most common ones last.  Two
    sets that link share a shingle among the first quarter of each, so only those are
    indexed.  An index list names the sets that hold a shingle there, by size.
-3. Every set is compared with the set that leads most of its lists.  A set that links takes
-   over the group of its leader.
+3. Every set is compared with the set that leads most of its lists, among those that it can
+   link with.  A set that links takes over the group of its leader.
 4. Sets that share several lists with a leader form a family, such as the edited copies of one
    text.  A large family isn't compared pair by pair, since its pairs grow with its square.
    Its sets are written as differences from a common centre, and what two sets share follows
@@ -47,6 +47,11 @@ def _first_quarter(size: int) -> int:
     return size - (3 * size + 3) // 4 + 1
 
 
+def _beyond(n: str) -> Column:
+    """How many shingles of a set are not indexed."""
+    return F.floor((3 * F.col(n) + 3) / 4) - 1
+
+
 def _linked(a: np.ndarray, b: np.ndarray) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= 75 * (len(a) + len(b) - shared) and shared > 0
@@ -134,17 +139,28 @@ def _indexed(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, f"digest binary, id {dict(docs.dtypes)['id']}, n bigint, shingles array<bigint>")
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id may occur in ``ids``: a filter of a fixed number of bits, set by hashes of ids.
+def _looked_up(docs: DataFrame, ids: DataFrame, how: str, key: str = "id") -> DataFrame:
+    """The rows of ``docs`` whose key may occur in ``ids`` (``left_semi``), or those whose key surely doesn't (``left_anti``).
 
-    The bits are looked up by a join, so that a task that goes on to read the texts needs one Python process only.
+    A filter of a fixed number of bits, set by hashes of ids, tells them apart without a shuffle.  The bits are looked up by
+    a join, so that a task that goes on to read the texts needs one Python process only.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    place, mask = F.floor(bit / 64).alias("place"), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(id), {FILTER_BITS}) % 64 AS INT))").alias("mask")
-    words = ids.select(place, mask).groupBy("place").agg(F.bit_or("mask").alias("bits"))
-    placed = docs.where(F.col("id").isNotNull()).select("*", place, mask)
-    may_occur = (placed["place"] == words["place"]) & (placed["mask"].bitwiseAND(words["bits"]) != 0)
-    return placed.join(F.broadcast(words), may_occur, "left_semi").drop("place", "mask")
+
+    def place(of: Column) -> Column:
+        return F.floor(F.pmod(F.xxhash64(of), F.lit(FILTER_BITS)) / 64)
+
+    def mask(of: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(of), F.lit(64)).cast("int"))
+
+    words = ids.select(place(ids["id"]).alias("place"), mask(ids["id"]).alias("mask")).groupBy("place").agg(F.bit_or("mask").alias("bits"))
+    may_occur = (place(docs[key]) == words["place"]) & (mask(docs[key]).bitwiseAND(words["bits"]) != 0) & docs[key].isNotNull()
+    return docs.join(F.broadcast(words), may_occur, how)
+
+
+def _without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` whose key isn't in ``ids``; only those that may be in it are shuffled."""
+    unsure = _looked_up(docs, ids, "left_semi", key)
+    return _looked_up(docs, ids, "left_anti", key).union(unsure.join(ids, unsure[key] == ids["id"], "left_anti"))
 
 
 def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -160,7 +176,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep = [_linked(a, distinct[b]) for a, b in zip(left, right)]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    texts = _looked_up(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), "left_semi")
     rows = (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -190,7 +206,7 @@ def _shingles_of(docs: DataFrame, members: DataFrame) -> DataFrame:
                 yield part.select(["id", *others]).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
     kinds = dict(members.dtypes)
-    rows = members.join(_texts_of(docs, members.select("id")), "id").select("id", *others, "text")
+    rows = members.join(_looked_up(docs, members.select("id"), "left_semi"), "id").select("id", *others, "text")
     return rows.mapInArrow(run, ", ".join(f"{name} {kinds[name]}" for name in ["id", *others]) + ", shingles array<bigint>")
 
 
@@ -311,13 +327,15 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
         sets.select("id", "n", F.explode("shingles").alias("shingle"))
         .select("*", F.count("*").over(same).alias("length"), F.min(F.struct("n", "id")).over(same).alias("leader"))
         .where("length > 1")
-        .select("shingle", "id", "n", F.col("leader.id").alias("leader")),
+        .select("shingle", "id", "n", F.col("leader.id").alias("leader"), F.col("leader.n").alias("leader_n")),
         "lists",
     )
 
-    # Every set against the leader of most of its lists.
-    shared = saved(spark, lists.where("id != leader").groupBy("id", "n", "leader").agg(F.count("*").alias("shared")), "shared")
-    best = shared.groupBy("id").agg(F.max(F.struct("shared", "leader")).alias("best"))
+    # Every set against the leader of most of its lists, of those that their sizes and these lists let it link with.
+    # Links that this leaves out are found below, where all lists that two sets share count.
+    shared = saved(spark, lists.where("id != leader").groupBy("id", "n", "leader", "leader_n").agg(F.count("*").alias("shared")), "shared")
+    able = (3 * F.col("n") <= 4 * F.col("leader_n")) & (7 * (F.col("shared") + _beyond("n")) >= 3 * (F.col("n") + F.col("leader_n")))
+    best = shared.where(able).groupBy("id").agg(F.max(F.struct("shared", "leader")).alias("best"))
     led = saved(spark, best.select(F.col("id").alias("a"), F.col("best.leader").alias("b")), "pairs")
     groups = saved(spark, components(spark, linked_pairs(docs, led)), "groups")
 
@@ -357,11 +375,7 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
         .select("a", "b", "shared", "n.*")
     )
 
-    def beyond(n: str) -> Column:
-        """Shingles of a set that are not indexed."""
-        return F.floor((3 * F.col(n) + 3) / 4) - 1
-
-    able = 7 * (F.col("shared") + F.greatest(beyond("n_a"), beyond("n_b"))) >= 3 * (F.col("n_a") + F.col("n_b"))
+    able = 7 * (F.col("shared") + F.greatest(_beyond("n_a"), _beyond("n_b"))) >= 3 * (F.col("n_a") + F.col("n_b"))
     left = saved(spark, met.where(able).select("a", "b", "shared"), "pairs")
 
     # The most promising pair of every set first: most groups that belong together join by it.
@@ -392,8 +406,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     of each other, since a group can't name them.
     """
     groups = saved(spark, near_copy_groups(spark, docs, key, text), "groups")
-    dropped = groups.where(f"`{key}` != component_id").select(key).distinct()
-    kept = docs.join(dropped, key, "left_anti").select(*docs.columns)
+    dropped = saved(spark, groups.where(f"`{key}` != component_id").select(F.col(key).alias("id")).distinct(), "dropped")
+    kept = _without(docs, dropped, key)
     repeated = saved(spark, groups.groupBy(key).count().where("count > 1").select(key), "repeated")
     if repeated.isEmpty():  # no key occurs twice, so no row needs a second look
         return kept

@@ -57,6 +57,10 @@ def measures(texts: pd.Series) -> pd.Series:
     return pd.Series([_measure(text) for text in texts])
 
 
+# A filter on the measures stays above them; Spark would otherwise measure each text twice, in two Python processes a task.
+measures = measures.asNondeterministic()
+
+
 @dataclass
 class QualityModel:
     """The classifier's weights, the corpus average, the path of the table of sites, and the trust in host and corpus."""

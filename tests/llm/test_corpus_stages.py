@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from taxilens.llm import jobs
+from taxilens.llm import jobs, quality
 
 PROSE = "the river runs past old mills and quiet fields where birds rest before the long night comes again to us".split()
 
@@ -35,3 +35,11 @@ def test_stages_keep_clean_documents_and_their_columns(spark, scratch):
         assert jobs.near_copies_stage(spark, docs.limit(0), scratch).count() == 0
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_quality_measures_each_text_once(spark):
+    docs = spark.createDataFrame([(i, " ".join(PROSE[i:]), "en", "web") for i in range(9)], "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id bigint, quality int")
+    model, _ = quality.fit_quality(spark, docs, labels)
+    plan = quality.keep_good(spark, docs, model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1

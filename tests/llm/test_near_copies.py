@@ -81,3 +81,34 @@ def test_texts_are_compared_in_one_python_process_a_task(spark):
     assert [tuple(row) for row in linked.collect()] == [(2, 1)]
     plan = linked._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
+def test_texts_of_sizes_that_rule_out_a_link_are_not_compared(spark, monkeypatch):
+    passage = " ".join(f"word{i}" for i in range(40))
+    long = passage + " " + " ".join(f"more{i}" for i in range(300))
+    docs = spark.createDataFrame([(1, passage), (2, long), (3, long + " end")], "doc_id bigint, text string")
+    compared, real = set(), near_copies.linked_pairs
+
+    def recorded(docs, pairs):
+        compared.update((row["a"], row["b"]) for row in pairs.collect())
+        return real(docs, pairs)
+
+    monkeypatch.setattr(near_copies, "linked_pairs", recorded)
+    found = {row["doc_id"]: row["component_id"] for row in near_copies.near_copy_groups(spark, docs).collect()}
+    assert found == {1: 1, 2: 2, 3: 2}
+    assert {tuple(sorted(pair)) for pair in compared} == {(2, 3)}
+
+
+def test_documents_without_copies_are_not_shuffled(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text, 7), (2, text + " more", 7), (3, "other words", 7), (None, "no key", 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, bits int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_copies.keep_one_of_each(spark, docs)
+        assert {row["doc_id"] for row in kept.collect()} == {1, 3, None}
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())
