@@ -23,12 +23,24 @@ CSV_OPTIONS = {
 }
 
 
-def write_report_csv(report: DataFrame, path: str, order_by: list[str], headers: dict[str, str] | None = None) -> None:
+def one_ordered_part(report: DataFrame, order_by: list[str]) -> DataFrame:
+    """``report`` gathered into one partition ordered by ``order_by``.
+
+    An order that the report has of its own is then not computed: a global sort would run
+    the report's last steps twice, once to sample its rows and once to sort them.
+    """
+    return report.repartition(1).sortWithinPartitions(*order_by)
+
+
+def write_report_csv(
+    report: DataFrame, path: str, order_by: list[str] | None, headers: dict[str, str] | None = None
+) -> None:
     """Write ``report`` as one CSV part file ordered by ``order_by``; overwrite ``path``.
 
+    ``order_by`` is None for a report that is one ordered partition already.
     ``headers`` renames columns in the header only (``{"month": "YYYY-MM"}``).
     """
-    out = report.repartition(1).sortWithinPartitions(*order_by)
+    out = report if order_by is None else one_ordered_part(report, order_by)
     for column, header in (headers or {}).items():
         out = out.withColumnRenamed(column, header)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -42,14 +54,14 @@ def deliver_report(
 ) -> int:
     """Write the same report to every path; returns its row count.
 
-    The report is computed once and kept while it is written to each destination.
+    The report is computed and ordered once and kept while it is written to each destination.
     A failed write raises, failing the job.
     """
-    kept = report.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = one_ordered_part(report, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = kept.count()
         for path in paths:
-            write_report_csv(kept, path, order_by, headers)
+            write_report_csv(kept, path, None, headers)
     finally:
         kept.unpersist()
     return rows

@@ -5,8 +5,10 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from taxilens.plans import daily, hourly, monthly, publish
-from taxilens.sinks.csv import write_report_csv
+from taxilens.sinks.csv import deliver_report, write_report_csv
 from taxilens.sources.trips import scan_trips
 from taxilens.sources.zones import load_zone_lookup
 from tests.compare import assert_same_rows
@@ -96,3 +98,29 @@ def test_refresh_one_month_at_a_time(spark, root, scratch):
     ]:
         back = publish.read_published(spark, out, name)
         assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()], name)
+
+
+def test_rows_of_an_ordered_report_are_computed_once_for_all_destinations(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def figure(n):
+        computed.add(1)
+        return n * 2
+
+    report = spark.range(50, numPartitions=4).select((100 - F.col("id")).alias("n"), F.udf(figure, "long")("id").alias("twice"))
+    paths = [f"{scratch}/first", f"{scratch}/second"]
+    assert deliver_report(report.orderBy("n"), paths, ["n"], {"n": "N"}) == 50
+    assert computed.value == 50
+    for path in paths:
+        (part,) = _parts(path)
+        with open(part, encoding="utf-8") as fh:
+            assert fh.read().splitlines() == ["N,twice", *(f"{n},{(100 - n) * 2}" for n in range(51, 101))]
+
+
+def test_an_empty_report_and_null_periods_are_delivered(spark, scratch):
+    schema = "period string, trips bigint"
+    assert deliver_report(spark.createDataFrame([], schema).orderBy("period"), [f"{scratch}/empty"], ["period"]) == 0
+    rows = [("b", 2), (None, 1), ("a", None), ("a", None)]
+    assert deliver_report(spark.createDataFrame(rows, schema).orderBy("period"), [f"{scratch}/nulls"], ["period"]) == 4
+    with open(_parts(f"{scratch}/nulls")[0], encoding="utf-8") as fh:
+        assert fh.read().splitlines() == ["period,trips", "null,1", "a,null", "a,null", "b,2"]
