Vector links: let small cells share blocks, so that vectors are copied less often

Symptom: op3_vector_links spends most of its CPU time on comparing and shuffling copies of the same vectors.
Evidence: on evenly spread vectors no pair of the 32 cells can be ruled out, so 51,282 vectors became 1,641,024 rows, each cover tree was built 32 times, and 360 MB were shuffled.
Fix: small cells of one vector length share a block of bounded size, and a cell's vectors go once to each block that holds a cell they can link with. That is never more copies than before, and a group still holds at most 6,000 vectors a side.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 417 -> 310 s, shuffle 1.21 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 6340 -> 4571 s, shuffle 41.65 -> 22.26 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.73 GB, longest task 207 -> 98 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 0.6 GB of input CPU 384 -> 285 s, shuffle 1.03 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -1,10 +1,11 @@
 """All pairs of vectors of high cosine similarity, counted and grouped without listing them.
 
-Unit vectors of cosine c lie sqrt(2 - 2c) apart.  Vectors are dealt to cells around pivots;
-two cells meet only if their covering radii allow a link.  Each meeting of two bounded
-groups builds a cover tree on either side, whose levels halve the radius, and walks both
-trees together: node pairs too far apart are dropped, node pairs that link as a whole are
-counted as a whole, and only the rest is compared vector by vector.
+Unit vectors of cosine c lie sqrt(2 - 2c) apart.  Vectors are dealt to cells around pivots,
+and small cells share a block.  A cell's vectors go only to the blocks holding a cell that
+the covering radii allow them to link with.  Each meeting of two bounded groups builds a
+cover tree on either side, whose levels halve the radius, and walks both trees together:
+node pairs too far apart are dropped, node pairs that link as a whole are counted as a
+whole, and only the rest is compared vector by vector.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from taxilens.llm.components import components, saved
 
 COSINE = 0.95
 _LEAF, _CHILDREN, _SLACK = 96, 24, 1e-7
+#: Cells share blocks until about so many are left: a vector is copied once for each block it meets.
+BLOCKS = 8
 
 
 def _unit(matrix: np.ndarray, which: bool = False) -> np.ndarray:
@@ -116,6 +119,30 @@ def count_links(points: np.ndarray, split: int | None, cosine: float = COSINE) -
     return counts, np.array([groups.root(i) for i in range(len(points))])
 
 
+def meetings(cover: list[tuple[int, int, int, float]], pivots: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
+    """Where each cell's vectors go: ``size, cell``, its block and that block's parts, a block it meets and the parts of that.
+
+    ``cover`` lists each cell's vector length, number, count of vectors and radius.
+    """
+    room = min(vectors.GROUP_ROWS, -(-sum(n for _, _, n, _ in cover) // BLOCKS))
+    block_of, filled, last = {}, [], None
+    for size, cell, n, _ in sorted(cover):
+        if size != last or filled[-1] + n > room:
+            filled.append(0)
+        filled[-1] += n
+        block_of[size, cell], last = len(filled) - 1, size
+    parts = [-(-n // vectors.GROUP_ROWS) for n in filled]
+    limit = float(np.sqrt(2 - 2 * COSINE)) + _SLACK
+    found = set()
+    for size, cell, _, radius in cover:
+        for size_, cell_, _, radius_ in cover:
+            away = float(np.linalg.norm(pivots[cell] - pivots[cell_])) if size == size_ == pivots.shape[1] else 0.0
+            if size == size_ and away - radius - radius_ <= limit:
+                own, other = block_of[size, cell], block_of[size, cell_]
+                found.add((size, cell, own, parts[own], other, parts[other]))
+    return sorted(found)
+
+
 def vector_groups(spark: SparkSession, table: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per row of ``table``: key, ``n_links``, ``component_id`` and ``kept``.
 
@@ -129,24 +156,15 @@ def vector_groups(spark: SparkSession, table: DataFrame, key: str = "vec_id", ve
     pivots = vectors.choose_pivots(known, _unit)
     cells = saved(spark, vectors.in_cells(known, pivots, _unit), "cells")
     stats = cells.groupBy("size", "cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"))
-    limit = float(np.sqrt(2 - 2 * COSINE)) + _SLACK
-    # Cells are few; how many groups each has, and which cells it can link with, is joined as a table.
-    cover = [tuple(r) for r in stats.collect()]
-    meets = []
-    for size, cell, n, radius in cover:
-        for size_, cell_, n_, radius_ in cover:
-            away = float(np.linalg.norm(pivots[cell] - pivots[cell_])) if size == size_ == pivots.shape[1] else 0.0
-            if size == size_ and away - radius - radius_ <= limit:
-                meets.append((size, cell, -(-n // vectors.GROUP_ROWS), cell_, -(-n_ // vectors.GROUP_ROWS)))
-    if not meets:
-        meets = [(0, 0, 1, 0, 1)]
-    meets = F.broadcast(spark.createDataFrame(meets, "size int, cell int, parts long, other int, other_parts long"))
-    own = F.struct("cell", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+    # Cells are few; which blocks each meets is joined as a table.
+    meets = meetings([tuple(r) for r in stats.collect()], pivots) or [(0, 0, 0, 1, 0, 1)]
+    meets = F.broadcast(spark.createDataFrame(meets, "size int, cell int, block int, parts long, other int, other_parts long"))
+    own = F.struct("block", F.pmod(F.xxhash64("id"), "parts").alias("part"))
     dealt = (
         cells.join(meets, ["size", "cell"])
         .withColumn("own", own)
         .withColumn("other_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)))
-        .withColumn("partner", F.struct(F.col("other").alias("cell"), F.col("other_part").alias("part")))
+        .withColumn("partner", F.struct(F.col("other").alias("block"), F.col("other_part").alias("part")))
         .select(
             "id", "vector", "size", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"),
             (F.col("own") > F.col("partner")).alias("second"),

@@ -42,3 +42,35 @@ def test_top_matches(spark):
         want += [(i, rank, j, -score) for rank, (score, j) in enumerate(scored, 1)]
     found = vector_search.nearest_vectors(spark, table, table["vec_id"] % 10 == 0)
     assert sorted(map(tuple, found.collect())) == want
+
+
+def test_cells_that_all_meet_share_blocks():
+    """Vectors spread evenly: each cell can link with all others, so that only larger blocks save copies."""
+    pivots = np.eye(32)
+    cover = [(32, cell, 1_000, 1.3) for cell in range(32)] + [(5, 0, 10, 1.0)]
+    found = vector_links.meetings(cover, pivots)
+    copies = [sum(other_parts for size, cell_, *_, other_parts in found if (size, cell_) == (32, cell)) for cell in range(32)]
+    assert max(copies) <= 11
+    blocks = {(size, cell): (block, parts) for size, cell, block, parts, *_ in found}
+    assert len(blocks) == 33 and all(parts == 1 for _, parts in blocks.values())
+    met = {(size, cell, other) for size, cell, _, _, other, _ in found}
+    for size, cell, *_ in cover:
+        assert {other for s, c, other in met if (s, c) == (size, cell)} == {block for (s, _), (block, _) in blocks.items() if s == size}
+
+
+def test_cells_go_only_to_blocks_they_can_link_with():
+    pivots = np.eye(32)
+    narrow = vector_links.meetings([(32, cell, 1_000, 0.1) for cell in range(32)], pivots)
+    assert len(narrow) == 32 and all(own == other for _, _, own, _, other, _ in narrow)
+    large = vector_links.meetings([(32, 0, 20_000, 1.3), (32, 1, 100, 1.3)], pivots)
+    assert large == [(32, 0, 0, 4, 0, 4), (32, 0, 0, 4, 1, 1), (32, 1, 1, 1, 0, 4), (32, 1, 1, 1, 1, 1)]
+    assert vector_links.meetings([], pivots) == []
+
+
+def test_null_and_repeated_keys(spark):
+    """A null key links with nothing; rows of one key share the links of all of them."""
+    schema = "vec_id bigint, embedding array<float>"
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (3, [0.0, 1.0]), (4, None)]
+    found = vector_links.vector_groups(spark, spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 4, 1, True), (1, 4, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (None, 0, None, True)]
+    assert vector_links.vector_groups(spark, spark.createDataFrame([], schema)).collect() == []
