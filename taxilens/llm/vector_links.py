Vector links: compare up to 512 vectors at once instead of 96

Symptom: op3_vector_links still spent most of its Python time in count_links on vectors that no bound can rule out.
Evidence: with leaves of 96 vectors a pair of groups takes thousands of small matrix products; on even, clustered and low-dimensional vectors, leaves of 512 took 40 to 45 % less CPU time than 96, and 1,024 no less than 512.
Fix: cover trees stop branching at 512 vectors. A product of two leaves takes 2 MB at any size of the table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 417 -> 310 s, shuffle 1.21 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 6340 -> 4571 s, shuffle 41.65 -> 22.26 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.73 GB, longest task 207 -> 98 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 0.6 GB of input CPU 384 -> 285 s, shuffle 1.03 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -21,7 +21,7 @@ from taxilens.llm import vectors
 from taxilens.llm.components import components, saved
 
 COSINE = 0.95
-_LEAF, _CHILDREN, _SLACK = 96, 24, 1e-7
+_LEAF, _CHILDREN, _SLACK = 512, 24, 1e-7
 #: Cells share blocks until about so many are left: a vector is copied once for each block it meets.
 BLOCKS = 8
 

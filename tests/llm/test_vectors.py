@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from taxilens.llm import vector_links, vector_search
 
@@ -74,3 +75,22 @@ def test_null_and_repeated_keys(spark):
     found = vector_links.vector_groups(spark, spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, found), key=str) == [(1, 4, 1, True), (1, 4, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (None, 0, None, True)]
     assert vector_links.vector_groups(spark, spark.createDataFrame([], schema)).collect() == []
+
+
+@pytest.mark.parametrize("split", [None, 900])
+def test_links_of_points_that_fill_several_leaves(split):
+    """Even, clustered and equal points, enough of them for trees with branches on either side."""
+    rng = np.random.default_rng(5)
+    close = rng.normal(size=(40, 12)).repeat(25, 0) + rng.normal(size=(1_000, 12)) * 0.15
+    points = np.concatenate([rng.normal(size=(700, 12)), close, close[:1].repeat(700, 0)])[rng.permutation(2_400)]
+    points /= np.sqrt((points * points).sum(1))[:, None]
+    linked = points @ points.T >= vector_links.COSINE
+    np.fill_diagonal(linked, False)
+    if split:
+        linked[:split, :split] = linked[split:, split:] = False
+    counts, roots = vector_links.count_links(points, split)
+    assert (counts == linked.sum(1)).all()
+    group = np.arange(len(points))
+    while ((lower := np.minimum(group, np.where(linked, group, len(points)).min(1))) != group).any():
+        group = lower
+    assert len(set(zip(group.tolist(), roots.tolist()))) == len(set(group.tolist())) == len(set(roots.tolist()))
