@@ -48,8 +48,12 @@ def report_path(root: str, name: str) -> str:
 
 
 def _set_status(spark: SparkSession, root: str, name: str, state: str, rows: int | None, run_id: str) -> None:
-    status = spark.createDataFrame([(name, state, rows, run_id)], STATUS_SCHEMA)
-    status.coalesce(1).write.mode("overwrite").json(_status_path(root, name))
+    # One row of literals: rows given from Python would start a Python worker for each mark.
+    status = spark.range(0, 1, numPartitions=1).select(
+        F.lit(name).alias("report"), F.lit(state).alias("state"),
+        F.lit(rows).cast("bigint").alias("row_count"), F.lit(run_id).alias("run_id"),
+    )
+    status.write.mode("overwrite").json(_status_path(root, name))
 
 
 def input_id(trip_paths: list[str], zones_path: str, start=None, end=None) -> str:
@@ -80,10 +84,7 @@ def complete_everywhere(spark: SparkSession, roots: list[str], name: str, run_id
 
 
 def publish_report(report: Report, built: DataFrame, roots: list[str], run_id: str) -> int:
-    """Write one report to every destination under the status protocol; returns its rows."""
-    spark = built.sparkSession
-    for root in roots:
-        _set_status(spark, root, report.name, "writing", None, run_id)
+    """Write one report, already marked ``writing``, to every destination and mark it ``complete``; returns its rows."""
     rows = deliver_report(
         built,
         [report_path(root, report.name) for root in roots],
@@ -91,7 +92,7 @@ def publish_report(report: Report, built: DataFrame, roots: list[str], run_id: s
         {report.period_column: report.header},
     )
     for root in roots:
-        _set_status(spark, root, report.name, "complete", rows, run_id)
+        _set_status(built.sparkSession, root, report.name, "complete", rows, run_id)
     return rows
 
 

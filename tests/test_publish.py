@@ -72,6 +72,20 @@ def test_restart_republishes_only_incomplete_reports(spark, root, scratch):
     assert os.path.getmtime(_parts(f"{roots[0]}/hourly_pickup_report")[0]) == before
 
 
+def test_each_report_is_marked_once_before_and_once_after_its_files(spark, root, scratch, monkeypatch):
+    data, roots, marks, mark = f"{root}/sf0.001", [f"{scratch}/a", f"{scratch}/b"], {}, publish._set_status
+
+    def noted(session, at, name, state, rows, run_id):
+        marks.setdefault((at, name), []).append((state, rows, bool(_parts(f"{at}/{name}"))))
+        mark(session, at, name, state, rows, run_id)
+
+    monkeypatch.setattr(publish, "_set_status", noted)
+    counts = publish.all_reports(spark, [f"{data}/trip_records.parquet"], f"{data}/taxi_zones.parquet", roots).collect()
+    assert marks == {(at, name): [("writing", None, False), ("complete", rows, True)] for at in roots for name, rows in counts}
+    status = spark.read.json(f"{roots[0]}/_status/monthly_tip_report").collect()
+    assert [(r["report"], r["state"], r["row_count"]) for r in status] == [("monthly_tip_report", "complete", dict(counts)["monthly_tip_report"])]
+
+
 def test_refresh_one_month_at_a_time(spark, root, scratch):
     data = f"{root}/odd"
     trips = scan_trips(spark, [f"{data}/trip_records.parquet"])
