Vector links: shuffle float vectors as floats

Symptom: op3_vector_links shuffles ten times the size of its input.
Evidence: float vectors were scaled to length one before the shuffle, which turned them into doubles that take twice the room and hardly compress.
Fix: cells hold the vectors as given; each group scales its own, in place, to the same values as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 417 -> 310 s, shuffle 1.21 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 6340 -> 4571 s, shuffle 41.65 -> 22.26 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.73 GB, longest task 207 -> 98 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 0.6 GB of input CPU 384 -> 285 s, shuffle 1.03 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -154,7 +154,7 @@ def vector_groups(spark: SparkSession, table: DataFrame, key: str = "vec_id", ve
     rows = table.select(table[key].alias("id"), table[vector].alias("vector"))
     known = rows.where("id IS NOT NULL")
     pivots = vectors.choose_pivots(known, _unit)
-    cells = saved(spark, vectors.in_cells(known, pivots, _unit), "cells")
+    cells = saved(spark, vectors.in_cells(known, pivots, _unit, as_given=True), "cells")
     stats = cells.groupBy("size", "cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"))
     # Cells are few; which blocks each meets is joined as a table.
     meets = meetings([tuple(r) for r in stats.collect()], pivots) or [(0, 0, 0, 1, 0, 1)]
@@ -179,7 +179,10 @@ def vector_groups(spark: SparkSession, table: DataFrame, key: str = "vec_id", ve
         ids = group.column("id").take(pa.array(order))
         if split in (0, len(order)):
             return pa.table({"id": ids[:0], "n": pa.array([], pa.int64()), "root": ids[:0]})
-        counts, root = count_links(vectors.stacked(group.column("vector"))[order], split)
+        points = vectors.stacked(group.column("vector"))[order]
+        for start in range(0, len(points), 1_000):  # in place: a second copy of long vectors would fill the memory
+            points[start : start + 1_000] = _unit(points[start : start + 1_000])
+        counts, root = count_links(points, split)
         some = np.flatnonzero(counts)
         return pa.table({"id": ids.take(pa.array(some)), "n": counts[some], "root": ids.take(pa.array(root[some]))})
 

@@ -52,10 +52,11 @@ def choose_pivots(vectors: DataFrame, prepare) -> np.ndarray:
     return points[chosen]
 
 
-def in_cells(vectors: DataFrame, pivots: np.ndarray, prepare) -> DataFrame:
+def in_cells(vectors: DataFrame, pivots: np.ndarray, prepare, as_given: bool = False) -> DataFrame:
     """``id``, ``vector`` (prepared, doubles), ``size``, ``cell`` (nearest pivot) and ``distance`` to it.
 
     Vectors of another length than the pivots' share one cell a length, around the origin.
+    With ``as_given`` vectors stay as they are, still to be prepared: floats take half the room of doubles.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,20 +70,24 @@ def in_cells(vectors: DataFrame, pivots: np.ndarray, prepare) -> DataFrame:
                 around = pivots if size == pivots.shape[1] else np.zeros((1, size))
                 away = distances(points, around)
                 cell = away.argmin(1)
+                if as_given:
+                    vector = batch.column("vector").take(pa.array(rows))
+                else:
+                    vector = pa.ListArray.from_arrays(np.arange(0, points.size + 1, size, dtype=np.int32), points.ravel())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("id").take(pa.array(rows)),
-                        pa.ListArray.from_arrays(np.arange(0, points.size + 1, size, dtype=np.int32), points.ravel()),
+                        batch.column("id").take(pa.array(rows)), vector,
                         pa.array(np.full(len(rows), size, np.int32)), pa.array(cell.astype(np.int32)), pa.array(away.min(1)),
                     ],
                     ["id", "vector", "size", "cell", "distance"],
                 )
 
-    kind = dict(vectors.dtypes)["id"]
-    return vectors.mapInArrow(run, f"id {kind}, vector array<double>, size int, cell int, distance double")
+    kinds = dict(vectors.dtypes)
+    kind = kinds["vector"] if as_given else "array<double>"
+    return vectors.mapInArrow(run, f"id {kinds['id']}, vector {kind}, size int, cell int, distance double")
 
 
 def stacked(column: pa.ChunkedArray) -> np.ndarray:
-    """Prepared vectors of one length as a matrix."""
+    """Vectors of one length as a matrix of doubles."""
     column = column.combine_chunks()
-    return np.asarray(column.flatten()).reshape(len(column), -1)
+    return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from taxilens.llm import vector_links, vector_search
+from taxilens.llm import vector_links, vector_search, vectors
 
 
 def _table(spark):
@@ -18,14 +18,14 @@ def _table(spark):
 
 
 def test_links_and_groups(spark):
-    vectors, table = _table(spark)
-    good = {i: np.array(v) for i, v in enumerate(vectors) if v and None not in v and np.isfinite(v).all() and any(v)}
-    links = {i: set() for i in range(len(vectors))}
+    given, table = _table(spark)
+    good = {i: np.array(v) for i, v in enumerate(given) if v and None not in v and np.isfinite(v).all() and any(v)}
+    links = {i: set() for i in range(len(given))}
     for i, a in good.items():
         for j, b in good.items():
             if i != j and len(a) == len(b) and a @ b / np.sqrt((a @ a) * (b @ b)) >= 0.95:
                 links[i].add(j)
-    group = list(range(len(vectors)))
+    group = list(range(len(given)))
     for i, others in links.items():
         for j in others:
             low, high = sorted((group[i], group[j]))
@@ -35,8 +35,8 @@ def test_links_and_groups(spark):
 
 
 def test_top_matches(spark):
-    vectors, table = _table(spark)
-    whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in enumerate(vectors) if v and None not in v and np.isfinite(v).all()}
+    given, table = _table(spark)
+    whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in enumerate(given) if v and None not in v and np.isfinite(v).all()}
     want = []
     for i in (i for i in whole if i % 10 == 0):
         scored = sorted((-int(whole[i] @ b), j) for j, b in whole.items() if j != i and len(b) == len(whole[i]))[:5]
@@ -94,3 +94,13 @@ def test_links_of_points_that_fill_several_leaves(split):
     while ((lower := np.minimum(group, np.where(linked, group, len(points)).min(1))) != group).any():
         group = lower
     assert len(set(zip(group.tolist(), roots.tolist()))) == len(set(group.tolist())) == len(set(roots.tolist()))
+
+
+@pytest.mark.parametrize("element", ["float", "double", "int"])
+def test_vectors_keep_their_own_width_in_cells(spark, element):
+    rows = [(1, [3.0, 4.0]), (2, [0.1, 2.2]), (3, [0.0, 0.0]), (4, None), (5, [1.0, None])]
+    table = spark.createDataFrame(rows, "id bigint, vector array<double>").selectExpr("id", f"CAST(vector AS array<{element}>) AS vector")
+    cells = vectors.in_cells(table, np.eye(2), vector_links._unit, as_given=True)
+    assert dict(cells.dtypes)["vector"] == f"array<{element}>"
+    given = {r["id"]: r["vector"] for r in table.collect()}
+    assert {r["id"]: r["vector"] for r in cells.collect()} == {i: given[i] for i in (1, 2)}
